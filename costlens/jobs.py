@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.common import DEFAULT_AS_OF
-from costlens.operators import cloud, hardware, licenses, procurement, profiling, reports, spend
-from costlens.sources.tables import open_tables
+from costlens.operators import (analytics, cloud, hardware, licenses, procurement, profiling,
+                                reports, spend, validation)
+from costlens.plans import governance, maintenance, publishing
+from costlens.plans.workspace import new_run_dir
+from costlens.sources import csv as csv_exchange
+from costlens.sources.tables import open_tables, read_table, table_location
+from costlens.streaming import ingest as stream_ingest
+from costlens.streaming import spend as stream_spend
 
 
 def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -232,3 +238,141 @@ def department_scorecard(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) ->
 
 def vendor_profile(spark: SparkSession, path: str) -> DataFrame:
     return reports.vendor_profile(open_tables(spark, path))
+
+
+# Integrity checks ---------------------------------------------------------------------------
+
+def check_unique_keys(spark: SparkSession, path: str) -> DataFrame:
+    return validation.check_unique_keys(open_tables(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return validation.check_foreign_keys(open_tables(spark, path))
+
+
+def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    return validation.check_not_null(open_tables(spark, path))
+
+
+def check_domains(spark: SparkSession, path: str) -> DataFrame:
+    return validation.check_domains(open_tables(spark, path))
+
+
+# Statistics ---------------------------------------------------------------------------------
+
+def approx_distinct_vendors_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.approx_distinct_vendors_by_month(open_tables(spark, path))
+
+
+def spend_quantiles_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.spend_quantiles_by_category(open_tables(spark, path))
+
+
+def invoice_amount_outliers(spark: SparkSession, path: str, factor: float = 10,
+                            min_invoices: int = 5) -> DataFrame:
+    return analytics.invoice_amount_outliers(open_tables(spark, path), factor, min_invoices)
+
+
+def payment_delay_prediction(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.payment_delay_prediction(open_tables(spark, path))
+
+
+# Write path: each job writes under ``target`` (default: a new folder under the
+# session's shared checkpoint folder) and returns what it wrote, read back.
+
+def _target(spark: SparkSession, job: str, target: str | None) -> str:
+    return target or new_run_dir(spark, job)
+
+
+def validate_invoices(spark: SparkSession, path: str) -> DataFrame:
+    t = open_tables(spark, path)
+    return governance.validate_invoices(
+        t.invoice_feed, t.cost_centers, t.row_count("cost_centers")
+    ).select("invoice_id", "batch_id", "received_at", "reject_reason", "department_name")
+
+
+def ingest_invoices(spark: SparkSession, path: str, on_error: str = "quarantine",
+                    target: str | None = None) -> DataFrame:
+    t = open_tables(spark, path)
+    return governance.ingest_invoices(
+        t.invoice_feed, t.cost_centers, _target(spark, "ingest_invoices", target), on_error,
+        t.row_count("cost_centers"),
+    )
+
+
+def insert_ignore(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    t = open_tables(spark, path)
+    out = table_location(_target(spark, "insert_ignore", target), "invoices")
+    return maintenance.insert_ignore(t.invoices, t.invoice_feed, out)
+
+
+def insert_strict(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    t = open_tables(spark, path)
+    out = table_location(_target(spark, "insert_strict", target), "invoices")
+    return maintenance.insert_strict(t.invoices, t.invoice_feed, out)
+
+
+def merge_invoice_feed(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    t = open_tables(spark, path)
+    out = table_location(_target(spark, "merge_invoice_feed", target), "invoices")
+    return maintenance.merge_invoice_feed(t.invoices, t.invoice_feed, out)
+
+
+def shift_dates(spark: SparkSession, path: str, years: int = 5,
+                target: str | None = None) -> DataFrame:
+    return maintenance.shift_dates(open_tables(spark, path), _target(spark, "shift_dates", target),
+                                   years)
+
+
+def warehouse_build(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    return maintenance.warehouse_build(open_tables(spark, path),
+                                       _target(spark, "warehouse_build", target))
+
+
+def export_csv(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    return csv_exchange.export_csv(open_tables(spark, path), _target(spark, "export_csv", target))
+
+
+def register_views(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return publishing.register_views(open_tables(spark, path), as_of)
+
+
+def publish_report_pack(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF,
+                        target: str | None = None) -> DataFrame:
+    return publishing.publish_report_pack(open_tables(spark, path),
+                                          _target(spark, "publish_report_pack", target), as_of)
+
+
+# Streams over the invoice feed: the feed file under ``path`` is read as a stream,
+# processed to the end of what is available, and the final result returned.
+
+FEED_FILE = "invoice_feed.parquet"
+
+
+def ingest_invoice_stream(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    t = open_tables(spark, path)
+    root = _target(spark, "ingest_invoice_stream", target)
+    return stream_ingest.ingest_invoice_stream(
+        spark, path, lambda: read_table(spark, path, "cost_centers", verify=False),
+        f"{root}/out", f"{root}/checkpoint", FEED_FILE, t.row_count("cost_centers"),
+    )
+
+
+def stream_spend_by_cost_center(spark: SparkSession, path: str,
+                                target: str | None = None) -> DataFrame:
+    root = _target(spark, "stream_spend_by_cost_center", target)
+    return stream_spend.stream_spend_by_cost_center(
+        spark, path, f"{root}/out", f"{root}/checkpoint", FEED_FILE)
+
+
+def late_invoice_arrivals(spark: SparkSession, path: str, max_lag_days: int = 30,
+                          target: str | None = None) -> DataFrame:
+    root = _target(spark, "late_invoice_arrivals", target)
+    return stream_spend.late_invoice_arrivals(
+        spark, path, f"{root}/out", f"{root}/checkpoint", max_lag_days, FEED_FILE)
+
+
+def daily_feed_volume(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    root = _target(spark, "daily_feed_volume", target)
+    return stream_spend.daily_feed_volume(spark, path, f"{root}/out", f"{root}/checkpoint",
+                                          FEED_FILE)
