@@ -1,13 +1,11 @@
 """Feed analytics computed from the invoice feed read as a stream.
 
 * Running spend per cost center, counting each invoice once in its newest
-  version. A keyed state per invoice id (``applyInPandasWithState``)
-  remembers the version currently counted; when a newer version arrives
-  it emits a retraction of the old one and an addition of the new one.
-  These deltas are additive, so each micro-batch folds them into the
-  previous totals and writes ``totals/epoch=<id>``; the newest epoch is
-  the current answer. State and offsets live in the checkpoint, and the
-  per-epoch overwrite makes a replayed batch replace its own output.
+  version. The state store keeps the newest version per invoice id; each
+  micro-batch writes the versions that changed under its epoch id, and
+  the totals reduce that log per invoice, then per cost center. State and
+  offsets live in the checkpoint, and the per-epoch overwrite makes a
+  replayed batch replace its own output, so nothing is lost or doubled.
 * Late arrivals: a stateless filter written to a file sink, which is
   exactly-once through its commit log; repeats are removed on read.
 * Daily volume: each micro-batch is reduced to counts per (UTC day,
@@ -18,124 +16,58 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from costlens import schemas
 from costlens.functions.common import utc_date
 from costlens.streaming.feed import feed_stream, read_epochs
 
-VERSION_STATE = T.StructType([
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("cost_center_id", T.LongType()),
-    T.StructField("amount_gross", T.DecimalType(12, 2)),
-])
-DELTAS = T.StructType([
-    T.StructField("cost_center_id", T.LongType()),
-    T.StructField("d_count", T.LongType()),
-    T.StructField("d_gross", T.DecimalType(38, 2)),
-    T.StructField("d_amounts", T.LongType()),
-])
-TOTALS = T.StructType([
-    T.StructField("cost_center_id", T.LongType()),
-    T.StructField("invoice_count", T.LongType()),
-    T.StructField("gross", T.DecimalType(38, 2)),
-    T.StructField("amounts", T.LongType()),
-])
-
-
-def newest_version_deltas():
-    """Build the per-invoice state function: emit (retract old, add new) on a newer version.
-
-    Built as a closure with its helpers inside, so it is shipped to the
-    Python workers by value and needs no package installed there.
-    """
-
-    def plain(x):
-        if x is None or x is pd.NaT or (isinstance(x, float) and pd.isna(x)):
-            return None
-        return x
-
-    def as_int(x):
-        x = plain(x)
-        return None if x is None else int(x)
-
-    def step(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["received_at", "batch_id"], kind="stable")
-        top = rows.iloc[-1]
-        when, batch = pd.Timestamp(top["received_at"]), int(top["batch_id"])
-        center, amount = as_int(top["cost_center_id"]), plain(top["amount_gross"])
-        old = state.get if state.exists else None
-        if old is not None and (pd.Timestamp(old[0]), old[1]) >= (when, batch):
-            return
-        out = []
-        if old is not None:
-            was = old[3]
-            out.append((old[2], -1, None if was is None else -was, 0 if was is None else -1))
-        out.append((center, 1, amount, 0 if amount is None else 1))
-        state.update((when.to_pydatetime(), batch, center, amount))
-        yield pd.DataFrame(out, columns=["cost_center_id", "d_count", "d_gross", "d_amounts"]).astype(
-            {"cost_center_id": "Int64", "d_count": "int64", "d_amounts": "int64"})
-
-    return step
-
-
-def _latest_totals(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    totals = read_epochs(spark, path, TOTALS)
-    if before is not None:
-        totals = totals.filter(F.col("epoch") < before)
-    last = totals.agg(F.max("epoch")).scalar()
-    return totals.filter(F.col("epoch") == last).select(*TOTALS.fieldNames())
+VERSION = ["received_at", "batch_id", "cost_center_id", "amount_gross"]
 
 
 def start_spend_by_cost_center(spark: SparkSession, source_dir: str, target: str,
                                checkpoint: str, file_glob: str | None = None,
                                available_now: bool = True,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the running-spend stream; totals are written under ``target/totals``."""
-    totals_path = f"{target}/totals"
-
-    def fold(deltas: DataFrame, epoch_id: int) -> None:
-        session = deltas.sparkSession
-        prev = _latest_totals(session, totals_path, before=epoch_id)
-        step = deltas.groupBy("cost_center_id").agg(
-            F.sum("d_count").alias("invoice_count"),
-            F.sum("d_gross").cast("decimal(38,2)").alias("gross"),
-            F.sum("d_amounts").alias("amounts"),
-        )
-        (
-            prev.unionByName(step)
-            .groupBy("cost_center_id")
-            .agg(F.sum("invoice_count").alias("invoice_count"),
-                 F.sum("gross").cast("decimal(38,2)").alias("gross"),
-                 F.sum("amounts").alias("amounts"))
-            .write.mode("overwrite").parquet(f"{totals_path}/epoch={epoch_id}")
-        )
-
-    stream = feed_stream(spark, source_dir, file_glob, max_files_per_trigger).select(
-        "invoice_id", "batch_id", "received_at", "cost_center_id", "amount_gross"
-    )
-    deltas = stream.groupBy("invoice_id").applyInPandasWithState(
-        newest_version_deltas(), DELTAS, VERSION_STATE, "append", GroupStateTimeout.NoTimeout
+    """Start the running-spend stream; changed invoice versions go to ``target/versions``.
+
+    A streaming aggregation keeps, per invoice id, the newest delivered
+    version (latest received_at, then highest batch_id) in the state
+    store. In update mode each micro-batch emits only the invoices whose
+    newest version changed; they are written under the batch's epoch id
+    with overwrite, so a replayed batch replaces its own output.
+    """
+
+    def write_changes(changed: DataFrame, epoch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{target}/versions/epoch={epoch_id}")
+
+    newest = (
+        feed_stream(spark, source_dir, file_glob, max_files_per_trigger)
+        .groupBy("invoice_id")
+        .agg(F.max(F.struct(*VERSION)).alias("v"))
     )
-    writer = deltas.writeStream.outputMode("append").foreachBatch(fold).option(
+    writer = newest.writeStream.outputMode("update").foreachBatch(write_changes).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def spend_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Current spend per cost center from the newest totals written by the stream."""
-    latest = _latest_totals(spark, f"{target}/totals")
-    return latest.filter(F.col("invoice_count") > 0).select(
-        "cost_center_id", "invoice_count",
-        F.when(F.col("amounts") > 0, F.col("gross")).cast("decimal(38,2)").alias("total_gross"),
+    """Current spend per cost center: each invoice in its newest emitted version.
+
+    The version log is reduced per invoice first (map-side, so a busy
+    invoice or epoch never lands in one task), then per cost center.
+    """
+    version = T.StructType([T.StructField(c, schemas.INVOICE_FEED[c].dataType) for c in VERSION])
+    schema = T.StructType([T.StructField("invoice_id", T.LongType()), T.StructField("v", version)])
+    log = read_epochs(spark, f"{target}/versions", schema)
+    newest = log.groupBy("invoice_id").agg(F.max("v").alias("v"))
+    return newest.groupBy(F.col("v.cost_center_id").alias("cost_center_id")).agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        F.sum("v.amount_gross").cast("decimal(38,2)").alias("total_gross"),
     )
 
 
