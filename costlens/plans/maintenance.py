@@ -8,6 +8,7 @@ same inputs writes the same rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -152,10 +153,25 @@ def _checked(t: Tables, table: str, clean_root: str) -> DataFrame:
     return out.select(*[f.name for f in schemas.STORED_TABLES[table].fields], "rules")
 
 
+def dependency_levels() -> list[list[str]]:
+    """Stored tables grouped so that every table comes after the tables it references."""
+    parents = {name: set() for name in schemas.STORED_TABLES}
+    for child, _, parent, _ in schemas.FOREIGN_KEYS:
+        if parent != child:
+            parents[child].add(parent)
+    level: dict[str, int] = {}
+    while len(level) < len(parents):
+        for name, deps in parents.items():
+            if name not in level and deps <= set(level):
+                level[name] = 1 + max((level[d] for d in deps), default=-1)
+    return [[n for n in parents if level[n] == k] for k in range(max(level.values()) + 1)]
+
+
 def warehouse_build(t: Tables, target: str) -> DataFrame:
     """Turn the raw tables into clean typed tables, quarantining rule violations.
 
-    Per table, in dependency order (parents first): identical rows count
+    Per table, in dependency order (parents first, independent tables
+    concurrently): identical rows count
     once; a row is quarantined if it misses a required value, breaks an
     enumeration or text limit, names a parent that did not survive, or
     shares its key with a different row. Clean rows go to
@@ -165,7 +181,8 @@ def warehouse_build(t: Tables, target: str) -> DataFrame:
     """
     spark = t.spark
     clean_root, bad_root = f"{target}/clean", f"{target}/quarantine"
-    for table in schemas.STORED_TABLES:
+
+    def build(table: str) -> None:
         checked = _checked(t, table, clean_root).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             checked.filter(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(
@@ -174,6 +191,12 @@ def warehouse_build(t: Tables, target: str) -> DataFrame:
                 table_location(bad_root, table))
         finally:
             checked.unpersist()
+
+    for level in dependency_levels():
+        for name in level:
+            t.row_count(name)
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            list(pool.map(build, level))
     counts = []
     for table in schemas.STORED_TABLES:
         read = t.table(table).agg(F.count(F.lit(1)).alias("rows_read"))

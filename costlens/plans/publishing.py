@@ -69,16 +69,19 @@ def report_pack(t: Tables, as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFram
 
 
 def publish_report_pack(t: Tables, target: str, as_of: dt.date = DEFAULT_AS_OF,
-                        parallelism: int = 4) -> DataFrame:
+                        parallelism: int = 8) -> DataFrame:
     """Run every report of the pack for ``as_of`` and write each to its own folder.
 
     Folders are ``target/as_of=<date>/<report>``, overwritten on a rerun for
-    the same date. Reports are independent Spark jobs, submitted
-    ``parallelism`` at a time so small ones overlap. Returns each report's
-    row count, read back from what was written.
+    the same date. The invoices are deduplicated once into
+    ``_shared/invoices_once.parquet`` for all reports. Reports are
+    independent Spark jobs, submitted ``parallelism`` at a time so small
+    ones overlap. Returns each report's row count, read back from what was
+    written.
     """
     as_of = as_date(as_of)
     base = f"{target}/as_of={as_of.isoformat()}"
+    t.share_invoices_once(f"{base}/_shared/invoices_once.parquet")
     pack = report_pack(t, as_of)
 
     def write(item):

@@ -83,6 +83,7 @@ class Tables:
         self.verify = verify
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._counts: dict[str, int] = {}
+        self._invoices_once: DataFrame | None = None
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -120,12 +121,25 @@ class Tables:
     # row per key is exact. Projecting first keeps the shuffle narrow.
     def invoices_once(self, *columns: str, where=None) -> DataFrame:
         """Invoices with identical repeated rows counted once, narrowed to ``columns``."""
+        cols = ["invoice_id"] + [c for c in columns if c != "invoice_id"]
+        if self._invoices_once is not None:
+            df = self._invoices_once
+            return (df.filter(where) if where is not None else df).select(*cols)
         df = self.invoices
         if where is not None:
             df = df.filter(where)
-        cols = ["invoice_id"] + [c for c in columns if c != "invoice_id"]
         return df.select(*cols).dropDuplicates(["invoice_id"])
 
+    def share_invoices_once(self, location: str) -> None:
+        """Write the invoices once, repeated copies removed, and serve later reports from there.
+
+        For jobs that run many reports over the same invoices: one
+        deduplicating shuffle and one write replace a shuffle per report,
+        and the written table still prunes columns and pushes filters down.
+        """
+        self.invoices.dropDuplicates(["invoice_id"]).write.mode("overwrite").parquet(location)
+        self._invoices_once = self.spark.read.schema(schemas.INVOICES).parquet(location)
+
     def usage_once(self, *columns: str) -> DataFrame:
         """Usage snapshots with identical repeated rows counted once."""
         cols = ["log_id"] + [c for c in columns if c != "log_id"]
