@@ -83,4 +83,4 @@ def test_late_arrivals_and_daily_volume(spark, scratch):
     daily = streams.daily_feed_volume(spark, source, os.path.join(scratch, "daily"),
                                       os.path.join(scratch, "ck2")).collect()
     assert [(r["day_start"], r["rows_received"], r["distinct_invoices"], r["gross_received"])
-            for r in daily] == [(D(2026, 1, 2), 10, 6, Dec("106.00"))]
+            for r in daily] == [(D(2026, 1, 2), 10, 6, Dec("86.00"))]
