@@ -92,9 +92,10 @@ def late_invoice_arrivals(spark: SparkSession, source_dir: str, target: str, che
         late.writeStream.format("parquet").option("checkpointLocation", checkpoint)
         .option("path", f"{target}/late").trigger(availableNow=True).start().awaitTermination()
     )
-    return spark.read.parquet(f"{target}/late").dropDuplicates(
-        ["invoice_id", "batch_id", "received_at"]
-    )
+    # One row per delivery key; if a key carries differing invoice dates, the earliest is kept.
+    return spark.read.parquet(f"{target}/late").groupBy("invoice_id", "batch_id", "received_at").agg(
+        F.min("invoice_date").alias("invoice_date"), F.max("lag_days").alias("lag_days")
+    ).select("invoice_id", "batch_id", "invoice_date", "received_at", "lag_days")
 
 
 def daily_feed_volume(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
