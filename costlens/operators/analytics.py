@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -112,32 +110,16 @@ def invoice_amount_outliers(t: Tables, factor: float = 10, min_invoices: int = 5
 PAID_VARIANTS = ("PAID",)
 CLOSED_VARIANTS = ("PAID", "CANCELLED")
 
+# Attributes whose delay effects the model learns, in fitting order.
+DELAY_FACTORS = ("terms_days", "vendor_id", "cost_center_id", "category")
+
 
 def _status_key():
     return F.upper(F.trim(F.col("status")))
 
 
-def _shrunk_mean(train: DataFrame, key: str, prior: float, strength: float, name: str) -> DataFrame:
-    """Mean delay per ``key`` pulled toward ``prior`` with the weight of ``strength`` invoices."""
-    return train.filter(F.col(key).isNotNull()).groupBy(key).agg(
-        ((F.sum("delay") + F.lit(prior * strength)) / (F.count(F.lit(1)) + F.lit(strength))).alias(name)
-    )
-
-
-def delay_features(invoices: DataFrame, train: DataFrame, strength: float = 20.0) -> DataFrame:
-    """Attach per-vendor, per-cost-center and per-category delay profiles learned from ``train``."""
-    prior = train.agg(F.avg("delay")).first()[0] or 0.0
-    out = invoices
-    for key, name in (("vendor_id", "f_vendor"), ("cost_center_id", "f_center"),
-                      ("category", "f_category")):
-        out = out.join(_shrunk_mean(train, key, prior, strength, name), key, "left").withColumn(
-            name, F.coalesce(F.col(name), F.lit(prior)))
-    return out.withColumn("f_log_amount", F.log1p(F.greatest(F.col("amount_gross").cast("double"), F.lit(0.0)))) \
-        .withColumn("f_terms", F.coalesce(F.datediff("due_date", "invoice_date"), F.lit(30)).cast("double")) \
-        .fillna(0.0, subset=["f_log_amount"])
-
-
-FEATURES = ["f_vendor", "f_center", "f_category", "f_log_amount", "f_terms"]
+def _with_terms(df: DataFrame) -> DataFrame:
+    return df.withColumn("terms_days", F.datediff("due_date", "invoice_date"))
 
 
 def paid_history(t: Tables) -> DataFrame:
@@ -146,40 +128,70 @@ def paid_history(t: Tables) -> DataFrame:
         "vendor_id", "cost_center_id", "category", "amount_gross", "invoice_date", "due_date",
         "paid_date", "status",
     )
-    return inv.filter(
+    return _with_terms(inv.filter(
         _status_key().isin(*PAID_VARIANTS) & F.col("paid_date").isNotNull()
         & F.col("due_date").isNotNull()
-    ).withColumn("delay", F.datediff("paid_date", "due_date").cast("double"))
+    )).withColumn("delay", F.datediff("paid_date", "due_date").cast("double"))
 
 
-def fit_delay_model(train: DataFrame, strength: float = 20.0):
-    """Fit a linear model of the delay on the delay profiles; returns (model, featurizer)."""
-    featured = delay_features(train, train, strength)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
-        LinearRegression(featuresCol="features", labelCol="delay", predictionCol="prediction",
-                         regParam=0.01, elasticNetParam=0.0),
-    ])
-    return pipeline.fit(featured)
+class DelayProfile:
+    """An additive model of payment delay: overall mean plus shrunk effects per attribute.
 
+    Effects are fitted one attribute at a time on the residual left by the
+    previous ones, and each is pulled toward zero with the weight of
+    ``strength`` invoices, so groups with few invoices barely move the
+    prediction. Every step is a grouped aggregate and a join.
+    """
 
-def payment_delay_prediction(t: Tables, strength: float = 20.0) -> DataFrame:
+    def __init__(self, mean: float, effects: dict[str, DataFrame]):
+        self.mean = mean
+        self.effects = effects
+
+    @classmethod
+    def fit(cls, history: DataFrame, strength: float = 50.0,
+            factors: tuple[str, ...] = DELAY_FACTORS) -> "DelayProfile":
+        history = history.select("delay", *factors).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            mean = history.agg(F.avg("delay")).first()[0] or 0.0
+            resid = history.withColumn("_r", F.col("delay") - F.lit(mean))
+            effects = {}
+            for factor in factors:
+                # One row per group value: small, cached so later steps do not recompute it.
+                effect = resid.groupBy(factor).agg(
+                    (F.sum("_r") / (F.count(F.lit(1)) + F.lit(strength))).alias(f"_e_{factor}")
+                ).filter(F.col(factor).isNotNull()).cache()
+                effect.count()
+                effects[factor] = effect
+                resid = resid.join(effect, factor, "left").withColumn(
+                    "_r", F.col("_r") - F.coalesce(F.col(f"_e_{factor}"), F.lit(0.0))
+                ).drop(f"_e_{factor}")
+        finally:
+            history.unpersist()
+        return cls(mean, effects)
+
+    def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
+        out = df
+        total = F.lit(self.mean)
+        for factor, effect in self.effects.items():
+            out = out.join(effect, factor, "left")
+            total = total + F.coalesce(F.col(f"_e_{factor}"), F.lit(0.0))
+        return out.withColumn(output, total).drop(*[f"_e_{f}" for f in self.effects])
+
+
+def payment_delay_prediction(t: Tables, strength: float = 50.0) -> DataFrame:
     """Predicted days late for each open invoice, learned from paid invoices' history.
 
     Open: not paid (no paid date, status not paid in any spelling) and not
-    cancelled. The model is a linear regression on shrunk mean delays of
-    the invoice's vendor, cost center and category, its amount and its
-    payment terms. Returns the predicted delay and the implied pay date.
+    cancelled. The delay profile is learned from paid invoices (see
+    :class:`DelayProfile`); the result gives the predicted delay in days
+    (negative: paid early) and the implied payment date.
     """
-    history = paid_history(t)
-    model = fit_delay_model(history, strength)
-    open_inv = t.invoices_once(
-        "vendor_id", "cost_center_id", "category", "amount_gross", "invoice_date", "due_date",
-        "paid_date", "status",
-    ).filter(F.col("paid_date").isNull() & ~F.coalesce(_status_key().isin(*CLOSED_VARIANTS), F.lit(False)))
-    scored = model.transform(delay_features(open_inv, history, strength))
-    return scored.select(
-        "invoice_id", "vendor_id", "cost_center_id", "status", "due_date",
-        F.col("prediction").alias("predicted_delay_days"),
-        F.date_add(F.col("due_date"), F.round("prediction").cast("int")).alias("predicted_paid_date"),
+    model = DelayProfile.fit(paid_history(t), strength)
+    open_inv = _with_terms(t.invoices_once(
+        "vendor_id", "cost_center_id", "category", "invoice_date", "due_date", "paid_date", "status",
+    ).filter(F.col("paid_date").isNull() & ~F.coalesce(_status_key().isin(*CLOSED_VARIANTS), F.lit(False))))
+    return model.predict(open_inv, "predicted_delay_days").select(
+        "invoice_id", "vendor_id", "cost_center_id", "status", "due_date", "predicted_delay_days",
+        F.date_add(F.col("due_date"), F.round("predicted_delay_days").cast("int")).alias(
+            "predicted_paid_date"),
     )
