@@ -117,8 +117,10 @@ class Tables:
     invoices = property(lambda self: self.table("invoices"))
     invoice_feed = property(lambda self: self.table("invoice_feed"))
 
-    # Stored copies of one invoice (or usage snapshot) are identical, so one
-    # row per key is exact. Projecting first keeps the shuffle narrow.
+    # Stored copies of one invoice (or usage snapshot) are identical, so the
+    # distinct projected rows are exactly one row per key. A distinct over
+    # the projection is a hash aggregate on the kept columns only, and
+    # filters on those columns can still move below it to the scan.
     def invoices_once(self, *columns: str, where=None) -> DataFrame:
         """Invoices with identical repeated rows counted once, narrowed to ``columns``."""
         cols = ["invoice_id"] + [c for c in columns if c != "invoice_id"]
@@ -128,7 +130,7 @@ class Tables:
         df = self.invoices
         if where is not None:
             df = df.filter(where)
-        return df.select(*cols).dropDuplicates(["invoice_id"])
+        return df.select(*cols).distinct()
 
     def share_invoices_once(self, location: str) -> None:
         """Write the invoices once, repeated copies removed, and serve later reports from there.
@@ -137,13 +139,13 @@ class Tables:
         deduplicating shuffle and one write replace a shuffle per report,
         and the written table still prunes columns and pushes filters down.
         """
-        self.invoices.dropDuplicates(["invoice_id"]).write.mode("overwrite").parquet(location)
+        self.invoices.distinct().write.mode("overwrite").parquet(location)
         self._invoices_once = self.spark.read.schema(schemas.INVOICES).parquet(location)
 
     def usage_once(self, *columns: str) -> DataFrame:
         """Usage snapshots with identical repeated rows counted once."""
         cols = ["log_id"] + [c for c in columns if c != "log_id"]
-        return self.license_usage_log.select(*cols).dropDuplicates(["log_id"])
+        return self.license_usage_log.select(*cols).distinct()
 
     # Dimension views, each narrowed to what the reports use and broadcast
     # only when the source table is proven small.
