@@ -50,17 +50,48 @@ def verify_schema(found: T.StructType, declared: T.StructType, where: str) -> No
         raise SchemaMismatchError(f"{where}: {detail}")
 
 
+# Facts about a stored dataset that hold while its set of files is unchanged:
+# that its footer schema matched the declaration, and its row count. Keyed
+# by location and the listed file names, so a dataset rewritten to new
+# files (Spark names every written part file uniquely) is checked again.
+_FILE_FACTS: dict[tuple[str, tuple[str, ...]], dict[str, object]] = {}
+_FILE_FACTS_LIMIT = 4096
+
+
+def _facts(df: DataFrame, location: str) -> dict[str, object]:
+    key = (location, tuple(sorted(df.inputFiles())))
+    facts = _FILE_FACTS.get(key)
+    if facts is None:
+        if len(_FILE_FACTS) >= _FILE_FACTS_LIMIT:
+            _FILE_FACTS.clear()
+        facts = _FILE_FACTS.setdefault(key, {})
+    return facts
+
+
 def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
     """Read one stored table with its declared schema.
 
     With ``verify`` the Parquet footer schema is compared with the
-    declaration first (a metadata read, no data is scanned).
+    declaration first (a metadata read, no data is scanned), once per set
+    of files.
     """
     declared = schemas.ALL_TABLES[name]
     location = table_location(root, name)
+    df = spark.read.schema(declared).parquet(location)
     if verify:
-        verify_schema(spark.read.parquet(location).schema, declared, location)
-    return spark.read.schema(declared).parquet(location)
+        facts = _facts(df, location)
+        if not facts.get("verified"):
+            verify_schema(spark.read.parquet(location).schema, declared, location)
+            facts["verified"] = True
+    return df
+
+
+def stored_row_count(df: DataFrame, location: str) -> int:
+    """Row count of the stored dataset read as ``df``, counted once per set of files."""
+    facts = _facts(df, location)
+    if "rows" not in facts:
+        facts["rows"] = df.count()
+    return int(facts["rows"])
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -82,6 +113,7 @@ class Tables:
         self.root = root
         self.verify = verify
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = set(self._frames)
         self._counts: dict[str, int] = {}
         self._invoices_once: DataFrame | None = None
 
@@ -100,7 +132,11 @@ class Tables:
 
     def row_count(self, name: str) -> int:
         if name not in self._counts:
-            self._counts[name] = self.table(name).count()
+            df = self.table(name)
+            if self.root is not None and name not in self._given:
+                self._counts[name] = stored_row_count(df, table_location(self.root, name))
+            else:
+                self._counts[name] = df.count()
         return self._counts[name]
 
     def small(self, df: DataFrame, name: str) -> DataFrame:

@@ -115,6 +115,21 @@ def test_load_fails_on_schema_mismatch(spark, scratch):
         read_table(spark, scratch, "cost_centers")
 
 
+def test_rewritten_table_is_checked_and_counted_again(spark, scratch):
+    location = os.path.join(scratch, "cost_centers.parquet")
+    good = frame(spark, "cost_centers", [
+        {"cost_center_id": 1, "department_name": "IT", "annual_budget": Dec("10.00")},
+    ])
+    good.write.parquet(location)
+    assert open_tables(spark, scratch).row_count("cost_centers") == 1
+    good.unionByName(good.withColumn("cost_center_id", F.lit(2).cast("bigint"))).write.mode(
+        "overwrite").parquet(location)
+    assert open_tables(spark, scratch).row_count("cost_centers") == 2
+    good.withColumn("is_active", F.lit("yes")).write.mode("overwrite").parquet(location)
+    with pytest.raises(SchemaMismatchError):
+        read_table(spark, scratch, "cost_centers")
+
+
 def test_ingest_fail_mode_is_all_or_nothing_per_batch(spark, scratch):
     centers = frame(spark, "cost_centers", [{"cost_center_id": 1, "department_name": "A",
                                              "annual_budget": Dec("1"), "is_active": 1}])
