@@ -1,6 +1,6 @@
 """Command line: run one job over a table root and show or write the result.
 
-    python -m costlens <job> <table_root> [--as-of YYYY-MM-DD] [--out PATH] [--show N]
+    python -m costlens <job> <table_root> [--as-of YYYY-MM-DD] [--by COL,...] [--out PATH] [--show N]
     python -m costlens --list
 """
 
@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("root", nargs="?", help="table root holding <table>.parquet datasets")
     parser.add_argument("--as-of", dest="as_of", help="reporting date for date-dependent reports")
+    parser.add_argument("--by", help="comma-separated columns to slice a dashboard measure by")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -40,6 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of
+    if args.by and "by" in inspect.signature(fn).parameters:
+        kwargs["by"] = tuple(c.strip() for c in args.by.split(",") if c.strip())
     spark = SparkSession.builder.appName(f"costlens-{args.job}").getOrCreate()
     df = fn(spark, args.root, **kwargs)
     if args.out:

@@ -84,8 +84,8 @@ def shadow_it_vendors(spark: SparkSession, path: str) -> DataFrame:
     return spend.shadow_it_vendors(open_tables(spark, path))
 
 
-def shadow_it_spend(spark: SparkSession, path: str) -> DataFrame:
-    return spend.shadow_it_spend(open_tables(spark, path))
+def shadow_it_spend(spark: SparkSession, path: str, by: tuple[str, ...] = ()) -> DataFrame:
+    return spend.shadow_it_spend(open_tables(spark, path), tuple(by))
 
 
 def shadow_it_invoices(spark: SparkSession, path: str) -> DataFrame:
@@ -144,8 +144,9 @@ def renewal_radar(spark: SparkSession, path: str, below: float = 50) -> DataFram
     return licenses.renewal_radar(open_tables(spark, path), below)
 
 
-def peak_based_savings(spark: SparkSession, path: str, below: float = 50) -> DataFrame:
-    return licenses.peak_based_savings(open_tables(spark, path), below)
+def peak_based_savings(spark: SparkSession, path: str, below: float = 50,
+                       by: tuple[str, ...] = ()) -> DataFrame:
+    return licenses.peak_based_savings(open_tables(spark, path), below, tuple(by))
 
 
 def utilization_by_product(spark: SparkSession, path: str) -> DataFrame:

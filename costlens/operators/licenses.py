@@ -127,20 +127,23 @@ def renewal_radar(t: Tables, below: float = 50) -> DataFrame:
     )
 
 
-def peak_based_savings(t: Tables, below: float = 50) -> DataFrame:
+def peak_based_savings(t: Tables, below: float = 50, by: tuple[str, ...] = ()) -> DataFrame:
     """License savings measured against each license's highest recorded utilization.
 
     A license without any utilization snapshot counts as unused (u = 0), so
-    its full cost counts; that part is also reported on its own.
+    its full cost counts; that part is also reported on its own. ``by``
+    names license columns (for example ``cost_center_id`` or ``category``)
+    to slice the measure as a dashboard filter would: one row per value
+    combination that has a qualifying license; with no columns, one row.
     """
     peak = t.license_usage_log.groupBy("license_id").agg(F.max("utilization_pct").alias("peak"))
-    lic = _active_licenses(t).select("license_id", "annual_cost").join(peak, "license_id", "left")
+    lic = _active_licenses(t).select("license_id", "annual_cost", *by).join(peak, "license_id", "left")
     u = F.coalesce(F.col("peak"), F.lit(0).cast("decimal(6,2)"))
     q = lic.withColumn("u", u).filter(F.col("u") < F.lit(below)).withColumn(
         "saving", _saving("annual_cost", "u")
     )
     none = F.col("peak").isNull()
-    return q.agg(
+    return q.groupBy(*by).agg(
         F.count(F.lit(1)).alias("qualifying_licenses"),
         rounded(F.coalesce(F.sum("saving"), F.lit(0))).alias("total_saving"),
         F.count_if(none).alias("no_snapshot_licenses"),

@@ -178,6 +178,27 @@ def test_latest_snapshot_then_threshold_and_peak_savings(spark):
             peak["no_snapshot_saving"]) == (1, Dec("1000.00"), 1, Dec("1000.00"))
 
 
+def test_sliced_measures_add_up_to_the_whole(spark):
+    lic = [{"license_id": i, "vendor_id": 1, "cost_center_id": i % 2, "is_active": 1,
+            "annual_cost": Dec("100.00")} for i in (1, 2, 3)]
+    usage = [{"log_id": 1, "license_id": 1, "snapshot_date": D(2025, 1, 1),
+              "utilization_pct": Dec("25.00")}]
+    invoices = [
+        {"invoice_id": i, "vendor_id": v, "contract_id": c, "amount_gross": Dec(a)}
+        for i, v, c, a in [(1, 1, None, "10.00"), (2, 1, None, "5.00"), (3, 2, None, "1.00"),
+                           (4, 2, 7, "99.00"), (4, 2, 7, "99.00")]
+    ]
+    t = tables(spark, software_licenses=lic, license_usage_log=usage, invoices=invoices)
+    sliced = by(licenses.peak_based_savings(t, by=("cost_center_id",)), "cost_center_id")
+    assert {k: (r["qualifying_licenses"], r["total_saving"], r["no_snapshot_licenses"])
+            for k, r in sliced.items()} == {1: (2, Dec("175.00"), 1), 0: (1, Dec("100.00"), 1)}
+    whole = licenses.peak_based_savings(t).collect()[0]
+    assert whole["total_saving"] == Dec("275.00")
+    shadow = by(spend.shadow_it_spend(t, by=("vendor_id",)), "vendor_id")
+    assert {k: (r["invoice_count"], r["shadow_spend"]) for k, r in shadow.items()} == {
+        1: (2, Dec("15.00")), 2: (1, Dec("1.00"))}
+
+
 def test_usage_history_across_years_and_same_day(spark):
     usage = [
         {"log_id": 1, "license_id": 1, "snapshot_date": D(2023, 12, 1), "seats_active": 5},
