@@ -310,7 +310,7 @@ def insert_ignore(spark: SparkSession, path: str, target: str | None = None) ->
 def insert_strict(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = open_tables(spark, path)
     out = table_location(_target(spark, "insert_strict", target), "invoices")
-    return maintenance.insert_strict(t.invoices, t.invoice_feed, out)
+    return maintenance.insert_strict(t.invoices, t.invoice_feed, out, t.row_count("invoice_feed"))
 
 
 def merge_invoice_feed(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:

@@ -68,14 +68,27 @@ def insert_ignore(existing: DataFrame, batch: DataFrame, target: str) -> DataFra
     return existing.sparkSession.read.schema(schemas.INVOICES).parquet(target)
 
 
-def insert_strict(existing: DataFrame, feed: DataFrame, target: str) -> DataFrame:
+def insert_strict(existing: DataFrame, feed: DataFrame, target: str,
+                  feed_rows: int | None = None) -> DataFrame:
     """Insert each feed batch only if none of its invoice ids is stored or repeated in it.
 
     Each batch is checked against ``existing`` alone, never against other
     batches. Rows of accepted batches are appended to ``target``; a
     rejected batch writes nothing. Returns one verdict row per batch.
+
+    Only stored ids that the feed names matter, so the stored ids are
+    first narrowed by a semi-join against the feed's keys; with
+    ``feed_rows`` (a bound on the feed's size) within the broadcast limit
+    the keys are broadcast and the stored table is filtered where it lies
+    instead of being shuffled.
     """
-    stored = existing.select("invoice_id").distinct().withColumn("_stored", F.lit(True))
+    keys = feed.select("invoice_id").distinct()
+    if feed_rows is not None:
+        keys = maybe_broadcast(keys, feed_rows)
+    stored = (
+        existing.select("invoice_id").join(keys, "invoice_id", "left_semi")
+        .distinct().withColumn("_stored", F.lit(True))
+    )
     per_key = (
         feed.groupBy("batch_id", "invoice_id").agg(F.count(F.lit(1)).alias("n"))
         .join(stored, "invoice_id", "left")
