@@ -98,6 +98,14 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.ALL_TABLES[name])
 
 
+DEDUPLICATED_CONF = "costlens.tables.deduplicated"
+
+
+def deduplicated_default(spark: SparkSession) -> bool:
+    """Whether table roots are declared free of repeated rows (``costlens.tables.deduplicated``)."""
+    return str(spark.conf.get(DEDUPLICATED_CONF, "false")).strip().lower() == "true"
+
+
 class Tables:
     """The bundle of stored tables that the reports read.
 
@@ -105,13 +113,21 @@ class Tables:
     the proven upper bound used to decide whether a dimension derived
     from a table may be broadcast (filters and projections only shrink
     it).
+
+    ``deduplicated`` declares that the invoices and usage snapshots hold
+    one row per key already, as the clean tables written by the warehouse
+    build do. Reports then read them as they are instead of removing
+    repeated rows with a shuffle of their own; on raw tables it must stay
+    off, or repeats would be counted twice.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: dict[str, DataFrame] | None = None, verify: bool = True):
+                 frames: dict[str, DataFrame] | None = None, verify: bool = True,
+                 deduplicated: bool = False):
         self.spark = spark
         self.root = root
         self.verify = verify
+        self.deduplicated = deduplicated
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._given = set(self._frames)
         self._counts: dict[str, int] = {}
@@ -166,7 +182,8 @@ class Tables:
         df = self.invoices
         if where is not None:
             df = df.filter(where)
-        return df.select(*cols).distinct()
+        df = df.select(*cols)
+        return df if self.deduplicated else df.distinct()
 
     def share_invoices_once(self, location: str) -> None:
         """Write the invoices once, repeated copies removed, and serve later reports from there.
@@ -174,14 +191,19 @@ class Tables:
         For jobs that run many reports over the same invoices: one
         deduplicating shuffle and one write replace a shuffle per report,
         and the written table still prunes columns and pushes filters down.
+        Invoices declared deduplicated are already in that shape, so
+        nothing is written for them.
         """
+        if self.deduplicated:
+            return
         self.invoices.distinct().write.mode("overwrite").parquet(location)
         self._invoices_once = self.spark.read.schema(schemas.INVOICES).parquet(location)
 
     def usage_once(self, *columns: str) -> DataFrame:
         """Usage snapshots with identical repeated rows counted once."""
         cols = ["log_id"] + [c for c in columns if c != "log_id"]
-        return self.license_usage_log.select(*cols).distinct()
+        df = self.license_usage_log.select(*cols)
+        return df if self.deduplicated else df.distinct()
 
     # Dimension views, each narrowed to what the reports use and broadcast
     # only when the source table is proven small.
@@ -195,6 +217,13 @@ class Tables:
         return self.small(df.select("cost_center_id", *columns), "cost_centers")
 
 
-def open_tables(spark: SparkSession, root: str, verify: bool = True) -> Tables:
-    """Open the table root ``root`` as a :class:`Tables` bundle."""
-    return Tables(spark, root, verify=verify)
+def open_tables(spark: SparkSession, root: str, verify: bool = True,
+                deduplicated: bool | None = None) -> Tables:
+    """Open the table root ``root`` as a :class:`Tables` bundle.
+
+    ``deduplicated`` defaults to the session setting
+    ``costlens.tables.deduplicated`` (false unless set).
+    """
+    if deduplicated is None:
+        deduplicated = deduplicated_default(spark)
+    return Tables(spark, root, verify=verify, deduplicated=deduplicated)

@@ -14,6 +14,7 @@ from costlens.plans import governance, maintenance
 from costlens.sources import csv as csv_exchange
 from costlens.sources.tables import SchemaMismatchError, open_tables, read_table
 from tests.rows import D, frame, tables
+from tests.test_plans import plan_of
 
 TS = dt.datetime(2026, 1, 2, 6, 0)
 
@@ -162,3 +163,17 @@ def test_warehouse_build_accounts_for_every_row_and_reruns_identically(spark, sf
     before = rows_of(clean)
     maintenance.warehouse_build(open_tables(spark, sf0001), scratch).collect()
     assert rows_of(spark.read.parquet(os.path.join(scratch, "clean", "invoices.parquet"))) == before
+
+
+def test_reports_over_clean_tables_skip_deduplication_with_the_same_rows(spark, sf0001, scratch):
+    from costlens.operators import licenses, procurement, profiling, reports, spend
+
+    maintenance.warehouse_build(open_tables(spark, sf0001), scratch).collect()
+    clean_root = os.path.join(scratch, "clean")
+    plain, declared = open_tables(spark, clean_root), open_tables(spark, clean_root, deduplicated=True)
+    for report in (profiling.invoice_summary, profiling.top_vendors, spend.spend_by_tower,
+                   reports.budget_vs_actual, licenses.latest_usage,
+                   procurement.invoice_contract_vendor_mismatch):
+        assert rows_of(report(declared)) == rows_of(report(plain)), report.__name__
+    assert "hashpartitioning" not in plan_of(profiling.invoice_summary(declared))
+    assert "hashpartitioning" in plan_of(profiling.invoice_summary(plain))
