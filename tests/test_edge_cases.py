@@ -271,6 +271,38 @@ def test_notice_deadlines(spark, offset, severity):
     assert [r["alert_severity"] for r in alerts] == ([severity] if severity else [])
 
 
+def test_renewal_calendar_months(spark):
+    def contract(i, end, notice, value, auto=0, status="Active", vendor=1):
+        return {"contract_id": i, "vendor_id": vendor, "cost_center_id": 1, "status": status,
+                "end_date": end, "notice_period_days": notice, "annual_value": value,
+                "auto_renewal": auto}
+
+    t = tables(
+        spark,
+        contracts=[
+            contract(1, D(2026, 3, 31), 30, Dec("100.00"), auto=1),   # deadline 2026-03-01
+            contract(2, D(2026, 3, 20), 60, None),                   # deadline 2026-01-19
+            contract(3, D(2026, 1, 31), 30, Dec("5.00")),            # deadline 2026-01-01
+            contract(4, D(2026, 1, 10), 90, Dec("7.00")),            # deadline 2025-10-12, missed
+            contract(5, D(2026, 1, 10), None, Dec("9.00")),          # no notice period
+            contract(6, D(2025, 12, 30), 30, Dec("9.00")),           # already ended
+            contract(7, D(2026, 3, 31), 30, Dec("9.00"), status="active"),
+            contract(8, D(2026, 3, 31), 30, Dec("9.00"), vendor=99),  # unknown vendor
+        ],
+        vendor_accounts=[{"vendor_id": 1, "vendor_name": "V"}],
+        cost_centers=[{"cost_center_id": 1, "department_name": "IT", "annual_budget": Dec("1"),
+                       "is_active": 1}],
+    )
+    months = {r["month_start"]: (r["contract_count"], r["auto_renewal_count"], r["annual_value"],
+                                 r["missed_deadlines"])
+              for r in procurement.contract_renewal_calendar(t, AS_OF).collect()}
+    assert months == {
+        D(2026, 3, 1): (1, 1, Dec("100.00"), 0),
+        D(2026, 1, 1): (2, 0, Dec("5.00"), 0),
+        D(2025, 10, 1): (1, 0, Dec("7.00"), 1),
+    }
+
+
 def test_payment_classes(spark):
     inv = [{"invoice_id": i, "vendor_id": 1, "status": "Paid", "invoice_date": D(2025, 1, 1),
             "due_date": D(2025, 1, 31), "paid_date": D(2025, 1, 1) + dt.timedelta(days=d)}
