@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from costlens.functions.common import month_start
+from costlens.functions.joins import maybe_broadcast
+from costlens.plans.workspace import shared_root
 from costlens.sources.tables import Tables
 
 
@@ -39,40 +41,125 @@ def spend_quantiles_by_category(t: Tables, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def exact_median(values: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:
-    """Exact median of ``value`` per ``key`` (mean of the two middle values for an even count).
+def _in_bracket(value: str) -> Column:
+    v = F.col(value)
+    return (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi")))
 
-    A mergeable quantile sketch brackets the middle ranks, so only the few
-    values inside the bracket are ranked exactly, as (value, multiplicity)
-    pairs; a key holding most of the rows is never sorted in one task. Keys
-    whose bracket misses a middle rank (the sketch's guarantee makes this a
-    safeguard) are ranked over all their distinct values instead.
-    Returns ``key, n, median`` (median as double).
-    """
-    eps = 2.0 / accuracy
-    stats = values.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("q"),
-    ).select(key, "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
-    tagged = values.join(stats, key)
-    counts = tagged.groupBy(key).agg(
-        F.first("n").alias("n"), F.first("lo").alias("lo"), F.first("hi").alias("hi"),
-        F.count_if(F.col(value) < F.col("lo")).alias("below"),
-        F.count_if(F.col(value).between(F.col("lo"), F.col("hi"))).alias("inside"),
+
+def _settle(values: DataFrame, proposal: DataFrame, key: str, value: str) -> DataFrame:
+    """Count the proposed bracket exactly inside the current one; keep it only if it holds both middle ranks."""
+    plan_cols = ["n", "k1", "k2", "lo", "hi", "below", "inside", "new_lo", "new_hi"]
+    v = F.col(value)
+    counts = (
+        values.join(proposal, key).filter(_in_bracket(value))
+        .groupBy(key).agg(
+            *[F.first(c).alias(c) for c in plan_cols],
+            F.count_if(v < F.col("new_lo")).alias("add_below"),
+            F.count_if(v.between(F.col("new_lo"), F.col("new_hi"))).alias("new_inside"),
+        )
     )
-    k1 = F.floor((F.col("n") + 1) / 2)
-    k2 = F.floor(F.col("n") / 2) + 1
-    covered = (F.col("below") < k1) & (F.col("below") + F.col("inside") >= k2)
-    plan = counts.select(
-        key, "n", k1.alias("k1"), k2.alias("k2"),
-        F.when(covered, F.col("lo")).alias("lo"),
-        F.when(covered, F.col("hi")).alias("hi"),
-        F.when(covered, F.col("below")).otherwise(F.lit(0)).alias("below"),
-        covered.alias("covered"),
+    below = F.col("below") + F.col("add_below")
+    holds = (
+        F.col("new_lo").isNotNull() & F.col("new_hi").isNotNull()
+        & (below < F.col("k1")) & (below + F.col("new_inside") >= F.col("k2"))
+    )
+    return counts.select(
+        key, "n", "k1", "k2",
+        F.when(holds, F.col("new_lo")).otherwise(F.col("lo")).alias("lo"),
+        F.when(holds, F.col("new_hi")).otherwise(F.col("hi")).alias("hi"),
+        F.when(holds, below).otherwise(F.col("below")).alias("below"),
+        F.when(holds, F.col("new_inside")).otherwise(F.col("inside")).alias("inside"),
+    )
+
+
+def _propose(values: DataFrame, plan: DataFrame, key: str, value: str, accuracy: int,
+             grid: int, margin: float) -> DataFrame:
+    """A narrower bracket per key from a quantile grid over the values inside the current one."""
+    fractions = [i / grid for i in range(grid + 1)]
+    inside = values.join(plan, key).filter(_in_bracket(value))
+    sketched = inside.groupBy(key).agg(
+        *[F.first(c).alias(c) for c in ("n", "k1", "k2", "lo", "hi", "below", "inside")],
+        F.percentile_approx(value, fractions, accuracy).alias("g"),
     )
-    in_range = values.join(plan, key).filter(
-        ~F.col("covered") | F.col(value).between(F.col("lo"), F.col("hi"))
+    # Middle ranks as fractions of the bracket, widened by the sketch's rank error.
+    r1 = (F.col("k1") - F.col("below") - 1) / F.col("inside") - F.lit(margin)
+    r2 = (F.col("k2") - F.col("below")) / F.col("inside") + F.lit(margin)
+    i_lo = F.greatest(F.lit(0), F.floor(r1 * grid)).cast("int")
+    i_hi = F.least(F.lit(grid), F.ceil(r2 * grid)).cast("int")
+    return sketched.select(
+        key, "n", "k1", "k2", "lo", "hi", "below", "inside",
+        F.element_at("g", i_lo + 1).alias("new_lo"),
+        F.element_at("g", i_hi + 1).alias("new_hi"),
     )
+
+
+def median_brackets(values: DataFrame, key: str, value: str, accuracy: int = 10000,
+                    levels: int = 2, grid: int = 1000) -> tuple[DataFrame, DataFrame, int]:
+    """Per ``key``, a value range that provably holds the middle ranks, narrowed by sketches.
+
+    Each key keeps a bracket ``[lo, hi]`` of values that provably holds
+    both middle ranks, with the exact count of values below it. A
+    mergeable quantile sketch proposes a narrower bracket ``levels`` times
+    (first around the middle of the whole group, then from a ``grid`` of
+    quantiles inside the current bracket); exact counts accept a proposal
+    only if it still holds both middle ranks, so the sketch's error can
+    cost time but never correctness. Only the values left in the final
+    bracket are ranked, as (value, multiplicity) pairs: with the defaults,
+    for a key with a third of 10^12 rows that is about 3 × 10^5 rows
+    rather than the group.
+
+    The values, read once per level, are written once to the shared
+    checkpoint folder first, so whatever produced them (a deduplication,
+    say) runs once and a lost executor does not send it back. The first
+    plan is written too, and its row count, one per key, bounds every
+    later plan, which has the same keys: within the broadcast limit all
+    plans are broadcast, so the values are filtered where they lie and a
+    key holding most rows is never gathered by a join. NULL values are
+    ignored.
+
+    Returns ``(plan, values, keys)``: the plan has ``key, n, k1, k2, lo,
+    hi, below, inside`` (the middle ranks ``k1 <= k2``, the bracket with
+    NULL bounds open, and the counts below and inside it); ``values`` is
+    the written copy of the input, and ``keys`` the number of keys.
+    """
+    margin = 2.0 / accuracy
+    vtype = values.schema[value].dataType
+    shared_root(values.sparkSession)
+    values = values.select(key, value).filter(F.col(value).isNotNull()).checkpoint(eager=True)
+    first = values.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("q"),
+    ).select(
+        key, "n",
+        F.floor((F.col("n") + 1) / 2).alias("k1"), (F.floor(F.col("n") / 2) + 1).alias("k2"),
+        F.lit(None).cast(vtype).alias("lo"), F.lit(None).cast(vtype).alias("hi"),
+        F.lit(0).cast("long").alias("below"), F.col("n").alias("inside"),
+        F.col("q")[0].alias("new_lo"), F.col("q")[1].alias("new_hi"),
+    ).checkpoint(eager=True)
+    keys = first.count()
+
+    def small(df: DataFrame) -> DataFrame:
+        return maybe_broadcast(df, keys)
+
+    plan = _settle(values, small(first), key, value)
+    for _ in range(max(0, levels - 1)):
+        proposal = _propose(values, small(plan), key, value, accuracy, grid, margin)
+        plan = _settle(values, small(proposal), key, value)
+    return small(plan), values, keys
+
+
+def exact_median(values: DataFrame, key: str, value: str, accuracy: int = 10000,
+                 levels: int = 2, grid: int = 1000) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (mean of the two middle values for an even count).
+
+    See :func:`median_brackets`: only the values inside each key's final
+    bracket are ranked exactly, as (value, multiplicity) pairs, with the
+    count below the bracket as the starting rank. Returns ``key, n,
+    median`` (median as double), one row per key, marked for broadcast
+    when the number of keys is within the broadcast limit.
+    """
+    plan, values, keys = median_brackets(values, key, value, accuracy, levels, grid)
+    in_range = values.join(plan, key).filter(_in_bracket(value))
     per_value = in_range.groupBy(key, value).agg(
         F.count(F.lit(1)).alias("m"), F.first("below").alias("below"),
         F.first("k1").alias("k1"), F.first("k2").alias("k2"), F.first("n").alias("n"),
@@ -84,9 +171,9 @@ def exact_median(values: DataFrame, key: str, value: str, accuracy: int = 10000)
         F.min(F.when(F.col("cum") >= F.col("k1"), F.col(value))).alias("m1"),
         F.min(F.when(F.col("cum") >= F.col("k2"), F.col(value))).alias("m2"),
     )
-    return picked.select(
+    return maybe_broadcast(picked.select(
         key, "n", ((F.col("m1").cast("double") + F.col("m2").cast("double")) / 2).alias("median")
-    )
+    ), keys)
 
 
 def invoice_amount_outliers(t: Tables, factor: float = 10, min_invoices: int = 5) -> DataFrame:

@@ -57,6 +57,24 @@ def test_exact_median_with_a_hot_key_and_ties(spark):
     assert got == pytest.approx(want)
 
 
+def test_median_brackets_narrow_with_each_level(spark):
+    rng = np.random.default_rng(11)
+    # A hot key of 200,000 mostly distinct values and a small key.
+    hot = pd.DataFrame({"k": 1, "x": rng.normal(100.0, 30.0, 200000).round(3)})
+    small = pd.DataFrame({"k": [2, 2, 2], "x": [7.0, 1.0, 4.0]})
+    data = spark.createDataFrame(pd.concat([hot, small], ignore_index=True)).repartition(8)
+    widths = {}
+    for levels in (1, 2):
+        plan, _, keys = analytics.median_brackets(data, "k", "x", accuracy=1000, levels=levels)
+        assert keys == 2
+        rows = {r["k"]: r for r in plan.collect()}
+        widths[levels] = rows[1]["inside"]
+        assert rows[1]["below"] < rows[1]["k1"] and rows[1]["below"] + rows[1]["inside"] >= rows[1]["k2"]
+    assert widths[1] < 200000 / 100 and widths[2] < widths[1] / 20
+    got = {r["k"]: r["median"] for r in analytics.exact_median(data, "k", "x", accuracy=1000).collect()}
+    assert got == pytest.approx({1: hot["x"].median(), 2: 4.0})
+
+
 def test_outliers_against_brute_force(t):
     inv = t.invoices.dropDuplicates(["invoice_id"]).filter(
         F.col("vendor_id").isNotNull() & F.col("amount_gross").isNotNull()
