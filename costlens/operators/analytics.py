@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -227,7 +226,11 @@ class DelayProfile:
     Effects are fitted one attribute at a time on the residual left by the
     previous ones, and each is pulled toward zero with the weight of
     ``strength`` invoices, so groups with few invoices barely move the
-    prediction. Every step is a grouped aggregate and a join.
+    prediction. Every step is a grouped aggregate and a join. Each effect
+    table (one row per attribute value) is written to the shared
+    checkpoint folder and counted; within the broadcast limit it is
+    broadcast, so invoices are never shuffled by vendor or cost center and
+    a dominant vendor does not land in one task.
     """
 
     def __init__(self, mean: float, effects: dict[str, DataFrame]):
@@ -237,23 +240,20 @@ class DelayProfile:
     @classmethod
     def fit(cls, history: DataFrame, strength: float = 50.0,
             factors: tuple[str, ...] = DELAY_FACTORS) -> "DelayProfile":
-        history = history.select("delay", *factors).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            mean = history.agg(F.avg("delay")).first()[0] or 0.0
-            resid = history.withColumn("_r", F.col("delay") - F.lit(mean))
-            effects = {}
-            for factor in factors:
-                # One row per group value: small, cached so later steps do not recompute it.
-                effect = resid.groupBy(factor).agg(
-                    (F.sum("_r") / (F.count(F.lit(1)) + F.lit(strength))).alias(f"_e_{factor}")
-                ).filter(F.col(factor).isNotNull()).cache()
-                effect.count()
-                effects[factor] = effect
-                resid = resid.join(effect, factor, "left").withColumn(
-                    "_r", F.col("_r") - F.coalesce(F.col(f"_e_{factor}"), F.lit(0.0))
-                ).drop(f"_e_{factor}")
-        finally:
-            history.unpersist()
+        shared_root(history.sparkSession)
+        history = history.select("delay", *factors).checkpoint(eager=True)
+        mean = history.agg(F.avg("delay")).first()[0] or 0.0
+        resid = history.withColumn("_r", F.col("delay") - F.lit(mean))
+        effects = {}
+        for factor in factors:
+            effect = resid.groupBy(factor).agg(
+                (F.sum("_r") / (F.count(F.lit(1)) + F.lit(strength))).alias(f"_e_{factor}")
+            ).filter(F.col(factor).isNotNull()).checkpoint(eager=True)
+            effect = maybe_broadcast(effect, effect.count())
+            effects[factor] = effect
+            resid = resid.join(effect, factor, "left").withColumn(
+                "_r", F.col("_r") - F.coalesce(F.col(f"_e_{factor}"), F.lit(0.0))
+            ).drop(f"_e_{factor}")
         return cls(mean, effects)
 
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
