@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens import schemas
+from costlens.functions.joins import maybe_broadcast
 from costlens.sources.tables import Tables
 
 
@@ -48,7 +49,10 @@ def check_foreign_keys(t: Tables) -> DataFrame:
 
     All twelve references are checked by one anti-join: child references
     are tagged with their parent table and matched against the union of
-    parent keys, tagged the same way.
+    parent keys, tagged the same way. The parents' stored row counts bound
+    that union; within the broadcast limit it is broadcast, so the child
+    references (three per invoice) are filtered where they lie and only
+    the dangling ones are shuffled, however many rows one vendor holds.
     """
     refs, parents = [], {}
     for child, col, parent, pk in schemas.FOREIGN_KEYS:
@@ -62,11 +66,11 @@ def check_foreign_keys(t: Tables) -> DataFrame:
             )
         )
         parents[parent] = pk
-    keys = _union([
+    keys = maybe_broadcast(_union([
         t.table(p).select(F.lit(p).alias("parent_table"), F.col(pk).alias("missing_id"))
         .filter(F.col("missing_id").isNotNull())
         for p, pk in parents.items()
-    ]).distinct()
+    ]).distinct(), sum(t.row_count(p) for p in parents))
     return (
         _union(refs)
         .join(keys, ["parent_table", "missing_id"], "left_anti")

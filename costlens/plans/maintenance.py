@@ -139,9 +139,16 @@ def shift_dates(t: Tables, target: str, years: int = 5) -> DataFrame:
 
 
 def _checked(t: Tables, table: str, clean_root: str) -> DataFrame:
-    """Distinct rows of ``table`` with the array of rules each breaks (empty when clean)."""
+    """Distinct rows of ``table`` with the array of rules each breaks (empty when clean).
+
+    The rows are partitioned by their key once: identical rows share the
+    key, so removing them, counting the differing rows per key and joining
+    that count back all run on that one partitioning, with no further
+    shuffle of the table. Keys repeat only in dirty rows, so no partition
+    is much larger than another.
+    """
     key = schemas.key_column(table)
-    rows = t.table(table).distinct()
+    rows = t.table(table).repartition(key).distinct()
     dupes = (
         rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
         .select(F.col(key).alias("_dup_key"), F.lit(True).alias("_dup"))
