@@ -165,8 +165,9 @@ def commitment_tracking(spark: SparkSession, path: str) -> DataFrame:
     return cloud.commitment_tracking(open_tables(spark, path))
 
 
-def cloud_forecast(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return cloud.cloud_forecast(open_tables(spark, path), as_of)
+def cloud_forecast(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF,
+                   rate: str = "per_invoice") -> DataFrame:
+    return cloud.cloud_forecast(open_tables(spark, path), as_of, rate)
 
 
 def untagged_costs(spark: SparkSession, path: str) -> DataFrame:

@@ -24,3 +24,11 @@ def test_run_with_as_of_and_by_writes_the_result(spark, sf0001, scratch):
     assert main(["contract_renewal_calendar", sf0001, "--as-of", "2025-06-30", "--out", calendar]) == 0
     assert spark.read.parquet(calendar).columns == [
         "month_start", "contract_count", "auto_renewal_count", "annual_value", "missed_deadlines"]
+
+
+def test_parameters_are_typed_like_their_defaults(spark, sf0001, scratch):
+    out = os.path.join(scratch, "forecast")
+    assert main(["cloud_forecast", sf0001, "--param", "rate=per_month", "--out", out]) == 0
+    top = os.path.join(scratch, "top")
+    assert main(["top_vendors", sf0001, "--param", "n=3", "--out", top]) == 0
+    assert spark.read.parquet(top).count() <= 3

@@ -235,6 +235,11 @@ def test_commitments_and_forecast(spark):
     f = cloud.cloud_forecast(t, AS_OF).collect()[0]
     assert (f["burn_rate"], f["active_months"], f["forecast_year_end"], f["forecast_status"]) == (
         Dec("200.00"), 1, Dec("2600.00"), "OVERSPEND")
+    m = cloud.cloud_forecast(t, AS_OF, rate="per_month").collect()[0]
+    assert (m["burn_rate"], m["forecast_year_end"], m["forecast_status"]) == (
+        Dec("400.00"), Dec("4800.00"), "OVERSPEND")
+    with pytest.raises(ValueError):
+        cloud.cloud_forecast(t, AS_OF, rate="weekly")
 
 
 def test_untagged_cost_matches_description_in_any_case(spark):
