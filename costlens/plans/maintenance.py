@@ -187,6 +187,12 @@ def dependency_levels() -> list[list[str]]:
     return [[n for n in parents if level[n] == k] for k in range(max(level.values()) + 1)]
 
 
+# Clean tables written in date order within each file, so that the Parquet
+# row-group statistics let date-range filters (a reporting year, say) skip
+# most of every file without a further shuffle or a directory per day.
+DATE_ORDERED = {"invoices": "invoice_date", "license_usage_log": "snapshot_date"}
+
+
 def warehouse_build(t: Tables, target: str) -> DataFrame:
     """Turn the raw tables into clean typed tables, quarantining rule violations.
 
@@ -196,8 +202,10 @@ def warehouse_build(t: Tables, target: str) -> DataFrame:
     enumeration or text limit, names a parent that did not survive, or
     shares its key with a different row. Clean rows go to
     ``target/clean/<table>.parquet``, quarantined ones with their rule
-    names to ``target/quarantine/<table>.parquet``. Outputs are
-    overwritten, so a rerun gives the same tables. Returns the counts.
+    names to ``target/quarantine/<table>.parquet``. Clean invoices and
+    usage snapshots are sorted by date within each file (see
+    ``DATE_ORDERED``). Outputs are overwritten, so a rerun gives the same
+    tables. Returns the counts.
     """
     spark = t.spark
     clean_root, bad_root = f"{target}/clean", f"{target}/quarantine"
@@ -205,8 +213,10 @@ def warehouse_build(t: Tables, target: str) -> DataFrame:
     def build(table: str) -> None:
         checked = _checked(t, table, clean_root).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            checked.filter(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(
-                table_location(clean_root, table))
+            clean = checked.filter(F.size("rules") == 0).drop("rules")
+            if table in DATE_ORDERED:
+                clean = clean.sortWithinPartitions(DATE_ORDERED[table])
+            clean.write.mode("overwrite").parquet(table_location(clean_root, table))
             checked.filter(F.size("rules") > 0).write.mode("overwrite").parquet(
                 table_location(bad_root, table))
         finally:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal as Dec
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,5 +177,9 @@ def test_reports_over_clean_tables_skip_deduplication_with_the_same_rows(spark,
                    reports.budget_vs_actual, licenses.latest_usage,
                    procurement.invoice_contract_vendor_mismatch):
         assert rows_of(report(declared)) == rows_of(report(plain)), report.__name__
+    for part in glob.glob(os.path.join(clean_root, "invoices.parquet", "*.parquet")):
+        dates = pq.read_table(part, columns=["invoice_date"]).column(0).to_pylist()
+        missing = dates.count(None)
+        assert dates[:missing] == [None] * missing and dates[missing:] == sorted(dates[missing:])
     assert "hashpartitioning" not in plan_of(profiling.invoice_summary(declared))
     assert "hashpartitioning" in plan_of(profiling.invoice_summary(plain))
