@@ -194,6 +194,10 @@ def contract_expiry_alerts(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF,
     return procurement.contract_expiry_alerts(open_tables(spark, path), as_of, days)
 
 
+def vendor_spend_trend(spark: SparkSession, path: str) -> DataFrame:
+    return procurement.vendor_spend_trend(open_tables(spark, path))
+
+
 def contract_renewal_calendar(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return procurement.contract_renewal_calendar(open_tables(spark, path), as_of)
 

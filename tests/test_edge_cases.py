@@ -276,6 +276,29 @@ def test_notice_deadlines(spark, offset, severity):
     assert [r["alert_severity"] for r in alerts] == ([severity] if severity else [])
 
 
+def test_vendor_spend_trend_gap_years_and_zero_bases(spark):
+    def inv(i, vendor, day, amount):
+        return {"invoice_id": i, "vendor_id": vendor, "invoice_date": day,
+                "amount_gross": None if amount is None else Dec(amount)}
+
+    t = tables(
+        spark,
+        invoices=[inv(1, 1, D(2022, 3, 1), "100.00"), inv(2, 1, D(2023, 3, 1), "150.00"),
+                  inv(2, 1, D(2023, 3, 1), "150.00"), inv(3, 1, D(2025, 1, 1), "10.00"),
+                  inv(4, 2, D(2024, 1, 1), "0.00"), inv(5, 2, D(2025, 1, 1), "5.00"),
+                  inv(6, 9, D(2025, 1, 1), "1.00"), inv(7, None, D(2025, 1, 1), "1.00"),
+                  inv(8, 1, None, "1.00")],
+        vendor_accounts=[{"vendor_id": 1, "vendor_name": "A"}, {"vendor_id": 2, "vendor_name": "B"}],
+    )
+    rows = {(r["vendor_id"], r["invoice_year"]): r for r in procurement.vendor_spend_trend(t).collect()}
+    assert set(rows) == {(1, 2022), (1, 2023), (1, 2025), (2, 2024), (2, 2025), (9, 2025)}
+    assert (rows[(1, 2023)]["invoice_count"], rows[(1, 2023)]["spend_change"],
+            rows[(1, 2023)]["change_pct"]) == (1, Dec("50.00"), Dec("50.00"))
+    assert rows[(1, 2025)]["previous_year_spend"] is None and rows[(1, 2025)]["change_pct"] is None
+    assert rows[(2, 2025)]["spend_change"] == Dec("5.00") and rows[(2, 2025)]["change_pct"] is None
+    assert rows[(9, 2025)]["vendor_name"] is None
+
+
 def test_renewal_calendar_months(spark):
     def contract(i, end, notice, value, auto=0, status="Active", vendor=1):
         return {"contract_id": i, "vendor_id": vendor, "cost_center_id": 1, "status": status,
