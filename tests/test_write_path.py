@@ -183,3 +183,20 @@ def test_reports_over_clean_tables_skip_deduplication_with_the_same_rows(spark,
         assert dates[:missing] == [None] * missing and dates[missing:] == sorted(dates[missing:])
     assert "hashpartitioning" not in plan_of(profiling.invoice_summary(declared))
     assert "hashpartitioning" in plan_of(profiling.invoice_summary(plain))
+
+
+def test_report_pack_writes_every_report_once_per_date(spark, sf0001, scratch):
+    from costlens.plans import publishing
+
+    t = open_tables(spark, sf0001)
+    first = {r["report_name"]: r["row_count"]
+             for r in publishing.publish_report_pack(t, scratch).collect()}
+    assert len(first) == 30
+    reports = publishing.report_pack(open_tables(spark, sf0001))
+    assert set(first) == set(reports)
+    for name, df in reports.items():
+        assert first[name] == df.count(), name
+        assert os.path.isdir(os.path.join(scratch, "as_of=2025-12-31", name))
+    again = {r["report_name"]: r["row_count"]
+             for r in publishing.publish_report_pack(open_tables(spark, sf0001), scratch).collect()}
+    assert again == first
