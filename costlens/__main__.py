@@ -3,6 +3,9 @@
     python -m costlens <job> <table_root> [--as-of YYYY-MM-DD] [--by COL,...]
                        [--param NAME=VALUE ...] [--out PATH] [--show N]
     python -m costlens --list
+
+Results are shown or written in the report's reading order (see
+:mod:`costlens.plans.presentation`).
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from costlens import jobs
+from costlens.plans.presentation import ordered
 
 
 def job_names() -> list[str]:
@@ -69,7 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     except ValueError as exc:
         parser.error(str(exc))
     spark = SparkSession.builder.appName(f"costlens-{args.job}").getOrCreate()
-    df = fn(spark, args.root, **kwargs)
+    df = ordered(args.job, fn(spark, args.root, **kwargs))
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
