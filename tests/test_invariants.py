@@ -61,3 +61,13 @@ def test_stream_gate_gives_the_batch_gate_verdicts(spark, sf001, scratch):
     stream = jobs.ingest_invoice_stream(spark, sf001, target=scratch).select(*cols)
     assert stream.count() == batch.count()
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def test_device_views_cover_the_same_active_devices(spark, sf001):
+    from costlens.operators import hardware
+    from costlens.sources.tables import open_tables
+
+    t = open_tables(spark, sf001)
+    views = [hardware.assets_by(t, d) for d in ("condition_status", "category", "location", "make")]
+    sums = {totals(v, "asset_count", "book_value_total") for v in views}
+    assert len(sums) == 1
