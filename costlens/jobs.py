@@ -116,6 +116,10 @@ def assets_by_condition(spark: SparkSession, path: str) -> DataFrame:
     return hardware.assets_by_condition(open_tables(spark, path))
 
 
+def assets_by(spark: SparkSession, path: str, dimension: str = "location") -> DataFrame:
+    return hardware.assets_by(open_tables(spark, path), dimension)
+
+
 def assets_by_category(spark: SparkSession, path: str) -> DataFrame:
     return hardware.assets_by_category(open_tables(spark, path))
 

@@ -32,3 +32,9 @@ def test_parameters_are_typed_like_their_defaults(spark, sf0001, scratch):
     top = os.path.join(scratch, "top")
     assert main(["top_vendors", sf0001, "--param", "n=3", "--out", top]) == 0
     assert spark.read.parquet(top).count() <= 3
+
+
+def test_device_view_by_a_chosen_column(spark, sf0001, scratch):
+    out = os.path.join(scratch, "by_make")
+    assert main(["assets_by", sf0001, "--param", "dimension=make", "--out", out]) == 0
+    assert spark.read.parquet(out).columns == ["make", "asset_count", "book_value_total"]
