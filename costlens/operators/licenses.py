@@ -89,6 +89,32 @@ def latest_usage(t: Tables) -> DataFrame:
     )
 
 
+def license_cost_per_seat(t: Tables) -> DataFrame:
+    """Per active license: annual cost per purchased seat and per seat in use at the latest snapshot.
+
+    Seats in use come from the license's newest usage snapshot (as in
+    :func:`latest_usage`); a license without one keeps NULLs. A cost per
+    seat is rounded half away from zero to 2 decimals and is NULL when the
+    seat count is 0 or missing. The gap between the two figures is what an
+    idle seat costs, the number to bring to a renewal.
+    """
+    latest = latest_usage(t).select(
+        "license_id", F.col("snapshot_date").alias("latest_snapshot"), "seats_active"
+    )
+    lic = _active_licenses(t).select("license_id", "product_name", "annual_cost", "seats_purchased")
+
+    def per(seats: str):
+        return F.when(F.col(seats) > 0, rounded(F.try_divide(
+            F.col("annual_cost"), F.col(seats).cast("decimal(10,0)"))))
+
+    return lic.join(latest, "license_id", "left").select(
+        "license_id", "product_name", "annual_cost", "seats_purchased", "latest_snapshot",
+        "seats_active",
+        per("seats_purchased").alias("cost_per_purchased_seat"),
+        per("seats_active").alias("cost_per_active_seat"),
+    )
+
+
 def _underutilized(t: Tables, below: float) -> DataFrame:
     latest = latest_usage(t).filter(F.col("utilization_pct") < F.lit(below))
     lic = _active_licenses(t).select("license_id", "vendor_id", "product_name", "renewal_date",

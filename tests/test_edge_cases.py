@@ -199,6 +199,31 @@ def test_sliced_measures_add_up_to_the_whole(spark):
         1: (2, Dec("15.00")), 2: (1, Dec("1.00"))}
 
 
+def test_cost_per_seat_rounding_and_missing_seats(spark):
+    lic = [
+        {"license_id": 1, "vendor_id": 1, "cost_center_id": 1, "is_active": 1,
+         "annual_cost": Dec("0.05"), "seats_purchased": 2},
+        {"license_id": 2, "vendor_id": 1, "cost_center_id": 1, "is_active": 1,
+         "annual_cost": Dec("100.00"), "seats_purchased": 0},
+        {"license_id": 3, "vendor_id": 1, "cost_center_id": 1, "is_active": 1,
+         "annual_cost": None, "seats_purchased": 4},
+        {"license_id": 4, "vendor_id": 1, "cost_center_id": 1, "is_active": 0,
+         "annual_cost": Dec("9.00"), "seats_purchased": 4},
+    ]
+    usage = [
+        {"log_id": 1, "license_id": 1, "snapshot_date": D(2025, 1, 1), "seats_active": 3},
+        {"log_id": 2, "license_id": 1, "snapshot_date": D(2025, 2, 1), "seats_active": 1},
+        {"log_id": 3, "license_id": 2, "snapshot_date": D(2025, 2, 1), "seats_active": 0},
+    ]
+    t = tables(spark, software_licenses=lic, license_usage_log=usage)
+    rows = by(licenses.license_cost_per_seat(t), "license_id")
+    assert set(rows) == {1, 2, 3}
+    assert (rows[1]["cost_per_purchased_seat"], rows[1]["cost_per_active_seat"],
+            rows[1]["latest_snapshot"]) == (Dec("0.03"), Dec("0.05"), D(2025, 2, 1))
+    assert rows[2]["cost_per_purchased_seat"] is None and rows[2]["cost_per_active_seat"] is None
+    assert rows[3]["seats_active"] is None and rows[3]["cost_per_purchased_seat"] is None
+
+
 def test_usage_history_across_years_and_same_day(spark):
     usage = [
         {"log_id": 1, "license_id": 1, "snapshot_date": D(2023, 12, 1), "seats_active": 5},
