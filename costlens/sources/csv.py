@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ from costlens.sources.tables import Tables
 EXPORTED_TABLES = ["cost_centers", "vendor_accounts", "contracts", "software_licenses",
                    "license_usage_log"]
 
+# Existing dashboard extracts name the usage table in the plural; imports
+# fall back to that name when no export under the table's own name exists.
+ALTERNATE_NAMES = {"license_usage_log": "licenses_usage_log"}
+
 _WRITE_OPTIONS = {
     "header": "true", "sep": ",", "encoding": "UTF-8", "lineSep": "\r\n",
     "nullValue": "NULL", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
@@ -69,5 +74,15 @@ def export_csv(t: Tables, target: str, tables: list[str] | None = None) -> DataF
 
 
 def import_csv(spark: SparkSession, target: str, table: str = "software_licenses") -> DataFrame:
-    """Read an exported table back from ``target`` as a typed table."""
-    return read_csv(spark, export_location(target, table), table)
+    """Read an exported table back from ``target`` as a typed table.
+
+    ``target/<table>.csv`` may be a folder of part files or a single file;
+    for the usage table an extract named ``licenses_usage_log.csv`` is
+    read when the table's own name is absent.
+    """
+    try:
+        return read_csv(spark, export_location(target, table), table)
+    except AnalysisException:
+        if table not in ALTERNATE_NAMES:
+            raise
+        return read_csv(spark, export_location(target, ALTERNATE_NAMES[table]), table)

@@ -102,6 +102,17 @@ def test_csv_round_trip_with_awkward_text(spark, scratch):
     assert raw.startswith(b"license_id,vendor_id,") and b"\r\n" in raw and b",NULL," in raw
 
 
+def test_usage_extract_under_its_plural_file_name_imports(spark, scratch):
+    with open(os.path.join(scratch, "licenses_usage_log.csv"), "w", newline="") as f:
+        f.write(",".join(schemas.LICENSE_USAGE_LOG.fieldNames()) + "\r\n")
+        f.write("7,3,2025-02-01,5,10,50.00\r\n8,3,NULL,NULL,10,NULL\r\n")
+    rows = csv_exchange.import_csv(spark, scratch, "license_usage_log").orderBy("log_id").collect()
+    assert [(r["log_id"], r["snapshot_date"], r["utilization_pct"]) for r in rows] == [
+        (7, dt.date(2025, 2, 1), Dec("50.00")), (8, None, None)]
+    with pytest.raises(Exception):
+        csv_exchange.import_csv(spark, scratch, "contracts").collect()
+
+
 def test_import_fails_on_malformed_line(spark, scratch):
     folder = os.path.join(scratch, "software_licenses.csv")
     os.makedirs(folder)
