@@ -13,7 +13,17 @@ REPORTS = [
     "master_spend", "classified_spend", "spend_by_tower", "top_vendors", "overlapping_licenses",
     "budget_vs_actual", "cloud_forecast", "kpi_summary", "department_scorecard", "vendor_profile",
     "vendor_concentration", "check_foreign_keys", "license_usage_history", "invoice_amount_outliers",
-    "untagged_costs", "latest_usage",
+    "untagged_costs", "latest_usage", "payment_delay_prediction", "vendor_spend_trend",
+    "contract_renewal_calendar", "license_cost_per_seat", "check_unique_keys", "check_domains",
+    "check_not_null", "shadow_it_vendors", "shadow_it_invoices", "capex_dashboard", "savings_tracker",
+    "vendor_scorecard", "cloud_cost_trend_forecast", "spend_quantiles_by_category",
+]
+
+# Reports whose joins against per-key tables are bounded and broadcast: none may plan a
+# sort-merge join, which would shuffle the invoices by a key one vendor can dominate.
+BROADCAST_ONLY = [
+    "department_scorecard", "vendor_profile", "invoice_amount_outliers", "check_foreign_keys",
+    "payment_delay_prediction", "kpi_summary", "master_spend", "untagged_costs",
 ]
 
 
@@ -32,6 +42,11 @@ def test_no_cartesian_product_or_python(spark, sf0001, name):
         assert bad not in plan, f"{name}: {bad}"
 
 
+@pytest.mark.parametrize("name", BROADCAST_ONLY)
+def test_per_key_joins_are_broadcast(spark, sf0001, name):
+    assert "SortMergeJoin" not in plan_of(getattr(jobs, name)(spark, sf0001)), name
+
+
 def test_year_filter_reaches_the_scan(spark, sf0001):
     plan = plan_of(jobs.budget_vs_actual(spark, sf0001))
     scan = [l for l in plan.splitlines() if "PushedFilters" in l and "invoice_date" in l]
