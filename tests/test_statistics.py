@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from decimal import Decimal as Dec
 
 import numpy as np
 import pandas as pd

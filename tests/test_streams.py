@@ -6,8 +6,6 @@ import datetime as dt
 import os
 from decimal import Decimal as Dec
 
-from pyspark.sql import functions as F
-
 from costlens.plans.governance import validate_invoices
 from costlens.streaming import ingest
 from costlens.streaming import spend as streams
