@@ -153,6 +153,10 @@ def peak_based_savings(spark: SparkSession, path: str, below: float = 50,
     return licenses.peak_based_savings(open_tables(spark, path), below, tuple(by))
 
 
+def license_renewal_calendar(spark: SparkSession, path: str) -> DataFrame:
+    return licenses.license_renewal_calendar(open_tables(spark, path))
+
+
 def license_cost_per_seat(spark: SparkSession, path: str) -> DataFrame:
     return licenses.license_cost_per_seat(open_tables(spark, path))
 

@@ -89,6 +89,28 @@ def latest_usage(t: Tables) -> DataFrame:
     )
 
 
+def license_renewal_calendar(t: Tables) -> DataFrame:
+    """Per calendar month of renewal date: active licenses up for renewal and what they cost.
+
+    Counts the active licenses renewing that month, sums their annual cost
+    (NULLs skipped) and the purchased seats they leave unused (purchased
+    minus used, where purchased is larger), so each month shows how much
+    capacity could be cut before it renews. Licenses without a renewal
+    date are left out.
+    """
+    unused = F.when(F.col("seats_purchased") > F.col("seats_used"),
+                    F.col("seats_purchased") - F.col("seats_used"))
+    return (
+        _active_licenses(t).filter(F.col("renewal_date").isNotNull())
+        .groupBy(F.trunc("renewal_date", "month").alias("month_start"))
+        .agg(
+            F.count(F.lit(1)).alias("license_count"),
+            dec(F.sum("annual_cost")).alias("annual_cost"),
+            F.coalesce(F.sum(unused), F.lit(0)).cast("bigint").alias("unused_seats"),
+        )
+    )
+
+
 def license_cost_per_seat(t: Tables) -> DataFrame:
     """Per active license: annual cost per purchased seat and per seat in use at the latest snapshot.
 

@@ -42,6 +42,7 @@ ORDER: dict[str, list[tuple[str, bool]]] = {
     "capex_dashboard": [("refresh_cost", True), ("department_name", False)],
     "contract_renewal_calendar": [("month_start", False)],
     "vendor_spend_trend": [("vendor_id", False), ("invoice_year", False)],
+    "license_renewal_calendar": [("month_start", False)],
     "license_cost_per_seat": [("cost_per_active_seat", True), ("license_id", False)],
 }
 

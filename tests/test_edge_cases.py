@@ -199,6 +199,24 @@ def test_sliced_measures_add_up_to_the_whole(spark):
         1: (2, Dec("15.00")), 2: (1, Dec("1.00"))}
 
 
+def test_license_renewal_calendar_months(spark):
+    def lic(i, renewal, cost, purchased, used, active=1):
+        return {"license_id": i, "vendor_id": 1, "cost_center_id": 1, "is_active": active,
+                "renewal_date": renewal, "annual_cost": None if cost is None else Dec(cost),
+                "seats_purchased": purchased, "seats_used": used}
+
+    t = tables(spark, software_licenses=[
+        lic(1, D(2026, 3, 1), "100.00", 10, 4),
+        lic(2, D(2026, 3, 31), None, 5, 9),
+        lic(3, D(2026, 4, 15), "7.00", None, 2),
+        lic(4, D(2026, 3, 10), "50.00", 10, 0, active=0),
+        lic(5, None, "9.00", 10, 0),
+    ])
+    months = {r["month_start"]: (r["license_count"], r["annual_cost"], r["unused_seats"])
+              for r in licenses.license_renewal_calendar(t).collect()}
+    assert months == {D(2026, 3, 1): (2, Dec("100.00"), 6), D(2026, 4, 1): (1, Dec("7.00"), 0)}
+
+
 def test_cost_per_seat_rounding_and_missing_seats(spark):
     lic = [
         {"license_id": 1, "vendor_id": 1, "cost_center_id": 1, "is_active": 1,
