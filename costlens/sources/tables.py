@@ -196,7 +196,9 @@ class Tables:
         """
         if self.deduplicated:
             return
-        self.invoices.distinct().write.mode("overwrite").parquet(location)
+        # Date order within each file lets reporting-year filters skip row groups.
+        self.invoices.distinct().sortWithinPartitions("invoice_date").write.mode(
+            "overwrite").parquet(location)
         self._invoices_once = self.spark.read.schema(schemas.INVOICES).parquet(location)
 
     def usage_once(self, *columns: str) -> DataFrame:
