@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--by", help="comma-separated columns to slice a dashboard measure by")
     parser.add_argument("--param", action="append", default=[],
                         help="NAME=VALUE for another parameter of the job (repeatable)")
-    parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"costlens-{args.job}").getOrCreate()
     df = ordered(args.job, fn(spark, args.root, **kwargs))
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

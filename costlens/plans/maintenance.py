@@ -2,7 +2,9 @@
 
 Parquet tables cannot be updated in place, so every job that changes a
 table writes a new version to a location the caller names and returns
-the written result read back. Jobs are deterministic: a rerun with the
+the written result read back. A new version goes to a location that must
+not exist yet; only the warehouse build replaces, on a rerun, the folders
+it names under its target. Jobs are deterministic: a rerun with the
 same inputs writes the same rows.
 """
 
@@ -64,7 +66,7 @@ def insert_ignore(existing: DataFrame, batch: DataFrame, target: str) -> DataFra
     fresh = batch.join(stored.select("invoice_id"), "invoice_id", "left_anti")
     first = _first_per_key(fresh, "invoice_id", ["received_at", "batch_id"], INVOICE_COLUMNS,
                            newest=False)
-    stored.unionByName(first).write.mode("overwrite").parquet(target)
+    stored.unionByName(first).write.parquet(target)
     return existing.sparkSession.read.schema(schemas.INVOICES).parquet(target)
 
 
@@ -121,7 +123,7 @@ def merge_invoice_feed(existing: DataFrame, feed: DataFrame, target: str) -> Dat
         stored.unionByName(delivered), "invoice_id", ["_src", "received_at", "batch_id"],
         INVOICE_COLUMNS, newest=True,
     )
-    merged.write.mode("overwrite").parquet(target)
+    merged.write.parquet(target)
     return existing.sparkSession.read.schema(schemas.INVOICES).parquet(target)
 
 

@@ -36,6 +36,9 @@ def test_insert_ignore_keeps_stored_rows_and_is_idempotent(spark, scratch):
     assert {(r["invoice_id"], r["status"]) for r in first.collect()} == {(1, "Paid"), (2, "Overdue")}
     again = maintenance.insert_ignore(first, feed, os.path.join(scratch, "v2"))
     assert rows_of(again) == rows_of(first)
+    with pytest.raises(Exception):
+        maintenance.insert_ignore(stored, feed, os.path.join(scratch, "v1"))
+    assert rows_of(spark.read.parquet(os.path.join(scratch, "v1"))) == rows_of(first)
 
 
 def test_insert_strict_rejects_whole_batches(spark, scratch):
