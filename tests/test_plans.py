@@ -47,6 +47,14 @@ def test_per_key_joins_are_broadcast(spark, sf0001, name):
     assert "SortMergeJoin" not in plan_of(getattr(jobs, name)(spark, sf0001)), name
 
 
+@pytest.mark.parametrize("name", ["department_scorecard", "cloud_forecast", "budget_utilization"])
+def test_year_filters_of_composite_reports_reach_the_scan(spark, sf0001, name):
+    plan = plan_of(getattr(jobs, name)(spark, sf0001))
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line and "invoice_date" in line]
+    assert any("GreaterThanOrEqual(invoice_date,2025-01-01)" in line
+               and "LessThan(invoice_date,2026-01-01)" in line for line in scans), name
+
+
 def test_year_filter_reaches_the_scan(spark, sf0001):
     plan = plan_of(jobs.budget_vs_actual(spark, sf0001))
     scan = [l for l in plan.splitlines() if "PushedFilters" in l and "invoice_date" in l]
