@@ -61,6 +61,14 @@ def test_year_filter_reaches_the_scan(spark, sf0001):
     assert scan and "GreaterThanOrEqual(invoice_date,2025-01-01)" in scan[0] and "LessThan(invoice_date,2026-01-01)" in scan[0]
 
 
+@pytest.mark.parametrize("name", ["vendor_profile", "department_scorecard", "kpi_summary",
+                                  "vendor_spend_trend"])
+def test_single_pass_reports_read_only_narrow_invoice_columns(spark, sf0001, name):
+    plan = plan_of(getattr(jobs, name)(spark, sf0001))
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line and "invoice_id" in line]
+    assert scans and all("description" not in line for line in scans), name
+
+
 def test_only_needed_columns_are_read(spark, sf0001):
     plan = plan_of(jobs.vendor_concentration(spark, sf0001))
     invoice_scans = [line for line in plan.splitlines() if "ReadSchema" in line and "amount_gross" in line]
