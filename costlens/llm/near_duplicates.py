@@ -10,7 +10,8 @@ their union; documents that links connect form a component. In steps:
    probability under one in ten million. Every candidate is first compared only with the smallest
    one of its band, so a band of any size gives no more pairs than it has texts.
 3. Where a band still holds several components, all pairs between them are compared, in
-   blocks of texts, and never as rows of pairs.
+   blocks of texts, and never as rows of pairs: first their signatures, then, for texts that may
+   have a link, their full sets.
 
 Signatures are compared by counting equal bits, corrected for low bits that agree by chance;
 pairs that could reach the overlap are confirmed on their full sets.
@@ -95,22 +96,29 @@ def _set_maker(shingle_words: int):
     return make
 
 
-def _linked(x: str, y: str, percent: int) -> str:
-    """SQL: do the texts ``x`` and ``y`` overlap enough? Cheap tests come first, the full sets last."""
+def _likely(x: str, y: str, percent: int) -> str:
+    """SQL: could the texts ``x`` and ``y`` overlap enough, by their sizes and signatures?
+
+    The estimate may be too low by six standard deviations.
+    """
     words = HASHES // 64
     differ = [" | ".join(f"({x}.signature[{p * words + h}] ^ {y}.signature[{p * words + h}])" for p in range(LOW_BITS)) for h in range(words)]
     equal = f"({HASHES} - {' - '.join(f'bit_count({d})' for d in differ)}) / {HASHES}D"
     chance = 2.0**-LOW_BITS
     share = percent / 100
     least = share - 6 * (share * (1 - share) / HASHES) ** 0.5
-    shared = f"size(array_intersect({x}.shingles, {y}.shingles))"
     return (
         f"100 * least({x}.size, {y}.size) >= {percent} * greatest({x}.size, {y}.size)"
         f" and ({equal} - {chance}D) / {1 - chance}D >= {least}D"
-        f" and {100 + percent} * {shared} >= {percent} * ({x}.size + {y}.size)"
     )
 
 
+def _linked(x: str, y: str, percent: int) -> str:
+    """SQL: do the texts ``x`` and ``y`` overlap enough? Their full sets are compared last."""
+    shared = f"size(array_intersect({x}.shingles, {y}.shingles))"
+    return f"{_likely(x, y, percent)} and {100 + percent} * {shared} >= {percent} * ({x}.size + {y}.size)"
+
+
 def _saved(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -149,7 +157,7 @@ def _with_roots(df: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Members of bands that hold several components, gathered into blocks of about BLOCK texts.
+    """Members of bands that hold several components, with all of ``texts``, in blocks of about BLOCK.
 
     A large component has blocks of its own (``own``), since its texts need no comparison with each
     other; small ones share blocks.
@@ -167,20 +175,34 @@ def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
         .otherwise(F.pmod(F.xxhash64("root"), F.ceil(F.col("small") / BLOCK)))
         .alias("part"),
     )
-    text = F.struct("node", "root", "size", "signature", "shingles")
+    text = F.struct("root", *texts.columns)
     return dealt.join(texts, "node").groupBy("band", "own", "part").agg(F.collect_list(text).alias("texts"))
 
 
+def _pairs(blocks: DataFrame) -> DataFrame:
+    """Blocks ``a`` and ``b`` of the same band, but for those of one large component."""
+    return blocks.alias("a").join(blocks.alias("b"), F.expr("a.band = b.band and not (a.own <=> b.own and a.own is not null)"))
+
+
+def _with_likely_links(members: DataFrame, kinds: DataFrame, percent: int) -> DataFrame:
+    """The members of each band that may have a link to another component in it.
+
+    This needs signatures only, and spares most members the comparison of full sets.
+    """
+    likely = f"filter(a.texts, x -> exists(b.texts, y -> x.root <> y.root and {_likely('x', 'y', percent)}))"
+    blocks = _blocks(members, kinds.select("node", "size", "signature"))
+    found = _pairs(blocks).select("a.band", F.inline(F.expr(likely))).select("band", "node", "root")
+    return found.distinct()
+
+
 def _links_between_blocks(blocks: DataFrame, percent: int) -> DataFrame:
     """Pairs of components with at least one link between their texts."""
-    a, b = blocks.alias("a"), blocks.alias("b")
-    order = F.expr("struct(a.own, a.part) <= struct(b.own, b.part)")
-    pairs = a.join(b, F.expr("a.band = b.band and not (a.own <=> b.own and a.own is not null)") & order)
     found = f"""
         array_distinct(flatten(transform(a.texts, x -> transform(
             filter(b.texts, y -> x.root <> y.root and {_linked("x", "y", percent)}),
             y -> struct(least(x.root, y.root) as a, greatest(x.root, y.root) as b)))))"""
-    return pairs.select(F.inline(F.expr(found))).distinct()
+    once = F.expr("struct(a.own, a.part) <= struct(b.own, b.part)")
+    return _pairs(blocks).where(once).select(F.inline(F.expr(found))).distinct()
 
 
 def near_duplicates(
@@ -209,8 +231,8 @@ def near_duplicates(
     linked = stars.join(nodes, "node").join(pivots, "pivot").where(_linked("x", "y", percent))
     roots = connected_components(linked.select(F.col("node").alias("a"), F.col("pivot").alias("b")), f"{folder}/stars")
 
-    left = _with_roots(members.select("band", "node"), roots)
-    blocks = _saved(_blocks(left, texts), f"{folder}/blocks")
+    left = _with_likely_links(_with_roots(members.select("band", "node"), roots), kinds, percent)
+    blocks = _saved(_blocks(_saved(left, f"{folder}/left"), texts), f"{folder}/blocks")
     merged = connected_components(_links_between_blocks(blocks, percent), f"{folder}/rest")
     final = _with_roots(kinds.select("node", "digest"), roots)
     merged = merged.select(F.col("node").alias("root"), F.col("root").alias("top"))
