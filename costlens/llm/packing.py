@@ -19,7 +19,9 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from costlens.llm import textbytes
 
@@ -39,36 +42,57 @@ SENTENCE_STEP = 32
 #: Documents are gathered into stretches of so many tokens before cuts are chosen.
 STRETCH_TOKENS = 1 << 19
 _REMEMBERED_WORDS = 400_000
-_BORDER = "<|endoftext|>"
+
+
+class _Letters(dict):
+    """Maps each letter to the characters that stand for its lower-case form's bytes in the vocabulary."""
+
+    def __missing__(self, code: int) -> str:
+        pieces = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(code).lower())
+        self[code] = "".join(piece for piece, _ in pieces)
+        return self[code]
 
 
 class WordTokenizer:
-    """Token ids of whole texts, for a tokenizer whose tokens never span a blank.
+    """Token ids of whole texts, for a lower-casing byte-level BPE whose tokens never span a blank.
 
-    Texts are split at ASCII blanks and each distinct word is tokenized once; the result
-    equals that of tokenizing the whole text.
+    Texts are split at ASCII blanks and each distinct word is tokenized once. Words of letters, with or
+    without closing punctuation, go straight to the merges; all others take the tokenizer's full
+    way. The result equals that of tokenizing the whole text.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.border = self.tokenizer.token_to_id(_BORDER)
+        self.letters = _Letters()
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[bytes, int] = {}
+        self.parts: dict[str, list[int]] = {}
         self.ids, self.bounds = np.empty(0, np.int64), np.zeros(1, np.int64)
 
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word(self, word: bytes) -> list[int]:
+        text = word.decode("utf-8", "replace")
+        stem = text.rstrip(".,;:!?")
+        if not (stem.isalpha() and stem.lower().isalpha() and is_normalized("NFC", text)):
+            return self._whole(text)
+        if (ids := self.parts.get(stem)) is None:
+            ids = self.parts[stem] = [t.id for t in self.tokenizer.model.tokenize(stem.translate(self.letters))]
+        if stem == text:
+            return ids
+        close = text[len(stem) :]
+        if close not in self.parts:
+            self.parts[close] = self._whole(close)
+        return ids + self.parts[close]
+
     def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode("utf-8", "replace") for w in words]
-        if self.border is None or any("<|" in t for t in texts):
-            found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-            ids, sizes = np.array([i for f in found for i in f], np.int64), np.array([len(f) for f in found], np.int64)
-        else:  # one call for many words, told apart by a token that none of them holds
-            joined = np.array(self.tokenizer.encode(_BORDER.join([*texts, ""]), add_special_tokens=False).ids, np.int64)
-            borders = np.flatnonzero(joined == self.border)
-            ids, sizes = joined[joined != self.border], np.diff(borders, prepend=-1) - 1
+        found = [self._word(w) for w in words]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64)])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -78,9 +102,10 @@ class WordTokenizer:
         words = [raw[a:b].split() for a, b in zip(bounds, bounds[1:], strict=False)]
         if len(self.places) > _REMEMBERED_WORDS:
             self.forget()
-        if new := [w for w in dict.fromkeys(w for text in words for w in text) if w not in self.places]:
-            self._learn(new)
-        at = np.array([self.places[w] for text in words for w in text], np.int64)
+        flat = list(chain.from_iterable(words))
+        if new := set(flat).difference(self.places):
+            self._learn(list(new))
+        at = np.fromiter(map(self.places.__getitem__, flat), np.int64, len(flat))
         starts, sizes = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
