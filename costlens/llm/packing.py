@@ -18,7 +18,8 @@ from __future__ import annotations
 
 import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 from unicodedata import is_normalized
@@ -41,7 +42,8 @@ SPLIT_DOCUMENT, SPLIT_SENTENCE = 16, 40
 SENTENCE_STEP = 32
 #: Documents are gathered into stretches of so many tokens before cuts are chosen.
 STRETCH_TOKENS = 1 << 19
-_REMEMBERED_WORDS = 400_000
+#: Distinct words that a Python worker remembers, about 250 MB.
+_REMEMBERED_WORDS = 600_000
 
 
 class _Letters(dict):
@@ -63,36 +65,46 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model.tokenize
         self.letters = _Letters()
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[bytes, int] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, tuple[int, ...]] = {}
         self.ids, self.bounds = np.empty(0, np.int64), np.zeros(1, np.int64)
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word(self, word: bytes) -> list[int]:
+    def _stem(self, stem: str) -> tuple[int, ...]:
+        if (ids := self.parts.get(stem)) is None:
+            letters = stem.lower() if stem.isascii() else stem.translate(self.letters)
+            ids = self.parts[stem] = tuple([t.id for t in self.merges(letters)])
+        return ids
+
+    def _word(self, word: bytes) -> Sequence[int]:
         text = word.decode("utf-8", "replace")
-        stem = text.rstrip(".,;:!?")
-        if not (stem.isalpha() and stem.lower().isalpha() and is_normalized("NFC", text)):
+        if text.isalpha():
+            stem = text
+        else:
+            stem = text.rstrip(".,;:!?")
+            if not stem.isalpha():
+                return self._whole(text)
+        if not (stem.isascii() or (stem.lower().isalpha() and is_normalized("NFC", text))):
             return self._whole(text)
-        if (ids := self.parts.get(stem)) is None:
-            ids = self.parts[stem] = [t.id for t in self.tokenizer.model.tokenize(stem.translate(self.letters))]
-        if stem == text:
-            return ids
+        if stem is text:
+            return self._stem(stem)
         close = text[len(stem) :]
         if close not in self.parts:
-            self.parts[close] = self._whole(close)
-        return ids + self.parts[close]
+            self.parts[close] = tuple(self._whole(close))
+        return self._stem(stem) + self.parts[close]
 
     def _learn(self, words: list[bytes]) -> None:
-        found = [self._word(w) for w in words]
+        found = list(map(self._word, words))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum()))])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +125,12 @@ class WordTokenizer:
         return np.insert(ids, of_words[1:], END_OF_DOCUMENT), np.diff(of_words) + 1
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The worker's tokenizer; the words it knows serve later tasks too."""
+    return WordTokenizer(path)
+
+
 def cut_windows(places: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
     """Choose cuts from ``places`` (ascending, from 0 to the end) with the least total cost.
 
@@ -230,7 +248,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         ends = [tokenizer.tokenizer.encode(x, add_special_tokens=False).ids for x in (".", "!", "?")]
         stops = np.array([x[0] for x in ends if len(x) == 1])
         sequence = TaskContext.get().partitionId() << 33
