@@ -36,8 +36,8 @@ from costlens.plans.workspace import new_run_dir
 BANDS, ROWS = 32, 4
 LOW_BITS = 4
 HASHES = BANDS * ROWS
-#: Texts compared at once; a pair of blocks holds twice as many shingle sets.
-BLOCK = 64
+#: Texts compared at once, by their signatures and by their full sets.
+SIGNATURE_BLOCK, SET_BLOCK = 512, 64
 _rng = np.random.default_rng(17)
 _FACTORS = _rng.integers(0, 1 << 64, (HASHES, 1), np.uint64) | np.uint64(1)
 _TERMS = _rng.integers(0, 1 << 64, (HASHES, 1), np.uint64)
@@ -156,23 +156,23 @@ def _with_roots(df: DataFrame, roots: DataFrame) -> DataFrame:
     return df.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Members of bands that hold several components, with all of ``texts``, in blocks of about BLOCK.
+def _blocks(members: DataFrame, texts: DataFrame, block: int) -> DataFrame:
+    """Members of bands that hold several components, with all of ``texts``, in blocks of about ``block``.
 
     A large component has blocks of its own (``own``), since its texts need no comparison with each
     other; small ones share blocks.
     """
     sizes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
-    small = F.when(F.col("n") <= BLOCK, F.col("n"))
+    small = F.when(F.col("n") <= block, F.col("n"))
     bands = sizes.groupBy("band").agg(F.count("*").alias("roots"), F.sum(small).alias("small")).where("roots > 1")
     dealt = members.join(sizes.join(bands, "band"), ["band", "root"])
     dealt = dealt.select(
         "band",
         "node",
         "root",
-        F.when(F.col("n") > BLOCK, F.col("root")).alias("own"),
-        F.when(F.col("n") > BLOCK, F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)))
-        .otherwise(F.pmod(F.xxhash64("root"), F.ceil(F.col("small") / BLOCK)))
+        F.when(F.col("n") > block, F.col("root")).alias("own"),
+        F.when(F.col("n") > block, F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / block)))
+        .otherwise(F.pmod(F.xxhash64("root"), F.ceil(F.col("small") / block)))
         .alias("part"),
     )
     text = F.struct("root", *texts.columns)
@@ -190,9 +190,10 @@ def _with_likely_links(members: DataFrame, kinds: DataFrame, percent: int) -> Da
     This needs signatures only, and spares most members the comparison of full sets.
     """
     likely = f"filter(a.texts, x -> exists(b.texts, y -> x.root <> y.root and {_likely('x', 'y', percent)}))"
-    blocks = _blocks(members, kinds.select("node", "size", "signature"))
-    found = _pairs(blocks).select("a.band", F.inline(F.expr(likely))).select("band", "node", "root")
-    return found.distinct()
+    blocks = _blocks(members, kinds.select("node", "size", "signature"), SIGNATURE_BLOCK)
+    found = _pairs(blocks).select("a.band", "a.own", "a.part", F.expr(likely).alias("found")).where("size(found) > 0")
+    found = found.groupBy("band", "own", "part").agg(F.collect_list(F.expr("transform(found, x -> struct(x.node, x.root))")).alias("found"))
+    return found.select("band", F.inline(F.array_distinct(F.flatten("found"))))
 
 
 def _links_between_blocks(blocks: DataFrame, percent: int) -> DataFrame:
@@ -232,7 +233,7 @@ def near_duplicates(
     roots = connected_components(linked.select(F.col("node").alias("a"), F.col("pivot").alias("b")), f"{folder}/stars")
 
     left = _with_likely_links(_with_roots(members.select("band", "node"), roots), kinds, percent)
-    blocks = _saved(_blocks(_saved(left, f"{folder}/left"), texts), f"{folder}/blocks")
+    blocks = _saved(_blocks(_saved(left, f"{folder}/left"), texts, SET_BLOCK), f"{folder}/blocks")
     merged = connected_components(_links_between_blocks(blocks, percent), f"{folder}/rest")
     final = _with_roots(kinds.select("node", "digest"), roots)
     merged = merged.select(F.col("node").alias("root"), F.col("root").alias("top"))
