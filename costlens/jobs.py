@@ -15,9 +15,10 @@ from costlens.operators import (analytics, cloud, hardware, licenses, procuremen
 from costlens.plans import governance, maintenance, publishing
 from costlens.plans.workspace import new_run_dir
 from costlens.sources import csv as csv_exchange
-from costlens.sources.tables import open_tables, read_table, table_location
+from costlens.sources.tables import Tables, open_tables, read_table, table_location
 from costlens.streaming import ingest as stream_ingest
 from costlens.streaming import spend as stream_spend
+from costlens.streaming.feed import feed_source
 
 
 def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -72,12 +73,18 @@ def reviewed_spend(spark: SparkSession, path: str) -> DataFrame:
     return spend.reviewed_spend(open_tables(spark, path))
 
 
-def classified_spend(spark: SparkSession, path: str) -> DataFrame:
-    return spend.classified_spend(open_tables(spark, path))
+def _taxonomy(spark: SparkSession, name: str) -> tuple[DataFrame, int]:
+    rows = {"current": spend.TAXONOMY, "reference": spend.REFERENCE_TAXONOMY}[name]
+    return spend.taxonomy_table(spark, rows), len(rows)
 
 
-def spend_by_tower(spark: SparkSession, path: str) -> DataFrame:
-    return spend.spend_by_tower(open_tables(spark, path))
+def classified_spend(spark: SparkSession, path: str, taxonomy: str = "current") -> DataFrame:
+    """``taxonomy``: the mapping in use (``current``) or the six-row lookup table (``reference``)."""
+    return spend.classified_spend(open_tables(spark, path), *_taxonomy(spark, taxonomy))
+
+
+def spend_by_tower(spark: SparkSession, path: str, taxonomy: str = "current") -> DataFrame:
+    return spend.spend_by_tower(open_tables(spark, path), *_taxonomy(spark, taxonomy))
 
 
 def shadow_it_vendors(spark: SparkSession, path: str) -> DataFrame:
@@ -295,8 +302,8 @@ def invoice_amount_outliers(spark: SparkSession, path: str, factor: float = 10,
     return analytics.invoice_amount_outliers(open_tables(spark, path), factor, min_invoices)
 
 
-def payment_delay_prediction(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.payment_delay_prediction(open_tables(spark, path))
+def payment_delay_prediction(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return analytics.payment_delay_prediction(open_tables(spark, path), as_of=as_of)
 
 
 # Write path: each job writes under ``target`` (default: a new folder under the
@@ -306,6 +313,13 @@ def _target(spark: SparkSession, job: str, target: str | None) -> str:
     return target or new_run_dir(spark, job)
 
 
+def _new_version(t: Tables, job: str) -> str:
+    """A new folder that starts with a copy of the stored invoices, for jobs that add to them."""
+    root = new_run_dir(t.spark, job)
+    t.invoices.write.parquet(table_location(root, "invoices"))
+    return root
+
+
 def validate_invoices(spark: SparkSession, path: str) -> DataFrame:
     t = open_tables(spark, path)
     return governance.validate_invoices(
@@ -317,7 +331,7 @@ def ingest_invoices(spark: SparkSession, path: str, on_error: str = "quarantine"
                     target: str | None = None) -> DataFrame:
     t = open_tables(spark, path)
     return governance.ingest_invoices(
-        t.invoice_feed, t.cost_centers, _target(spark, "ingest_invoices", target), on_error,
+        t.invoice_feed, t.cost_centers, target or _new_version(t, "ingest_invoices"), on_error,
         t.row_count("cost_centers"),
     )
 
@@ -330,7 +344,7 @@ def insert_ignore(spark: SparkSession, path: str, target: str | None = None) ->
 
 def insert_strict(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = open_tables(spark, path)
-    out = table_location(_target(spark, "insert_strict", target), "invoices")
+    out = table_location(target or _new_version(t, "insert_strict"), "invoices")
     return maintenance.insert_strict(t.invoices, t.invoice_feed, out, t.row_count("invoice_feed"))
 
 
@@ -365,36 +379,41 @@ def publish_report_pack(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF,
                                           _target(spark, "publish_report_pack", target), as_of)
 
 
-# Streams over the invoice feed: the feed file under ``path`` is read as a stream,
-# processed to the end of what is available, and the final result returned.
+# Streams over the invoice feed: the feed stored under ``path`` (a file or a folder) is read as a
+# stream, processed to the end of what is available, and the final result returned.
 
-FEED_FILE = "invoice_feed.parquet"
+def _feed(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    return feed_source(spark, table_location(path, "invoice_feed"))
 
 
 def ingest_invoice_stream(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     t = open_tables(spark, path)
     root = _target(spark, "ingest_invoice_stream", target)
+    folder, only = _feed(spark, path)
     return stream_ingest.ingest_invoice_stream(
-        spark, path, lambda: read_table(spark, path, "cost_centers", verify=False),
-        f"{root}/out", f"{root}/checkpoint", FEED_FILE, t.row_count("cost_centers"),
+        spark, folder, lambda: read_table(spark, path, "cost_centers", verify=False),
+        f"{root}/out", f"{root}/checkpoint", only, t.row_count("cost_centers"),
     )
 
 
 def stream_spend_by_cost_center(spark: SparkSession, path: str,
                                 target: str | None = None) -> DataFrame:
     root = _target(spark, "stream_spend_by_cost_center", target)
+    folder, only = _feed(spark, path)
     return stream_spend.stream_spend_by_cost_center(
-        spark, path, f"{root}/out", f"{root}/checkpoint", FEED_FILE)
+        spark, folder, f"{root}/out", f"{root}/checkpoint", only)
 
 
 def late_invoice_arrivals(spark: SparkSession, path: str, max_lag_days: int = 30,
                           target: str | None = None) -> DataFrame:
     root = _target(spark, "late_invoice_arrivals", target)
+    folder, only = _feed(spark, path)
     return stream_spend.late_invoice_arrivals(
-        spark, path, f"{root}/out", f"{root}/checkpoint", max_lag_days, FEED_FILE)
+        spark, folder, f"{root}/out", f"{root}/checkpoint", max_lag_days, only)
 
 
 def daily_feed_volume(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     root = _target(spark, "daily_feed_volume", target)
-    return stream_spend.daily_feed_volume(spark, path, f"{root}/out", f"{root}/checkpoint",
-                                          FEED_FILE)
+    folder, only = _feed(spark, path)
+    return stream_spend.daily_feed_volume(spark, folder, f"{root}/out", f"{root}/checkpoint",
+                                          only)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from costlens.functions.common import month_start
+from costlens.functions.common import as_date
 from costlens.functions.joins import maybe_broadcast
 from costlens.plans.workspace import shared_root
 from costlens.sources.tables import Tables
@@ -265,19 +268,48 @@ class DelayProfile:
         return out.withColumn(output, total).drop(*[f"_e_{f}" for f in self.effects])
 
 
-def payment_delay_prediction(t: Tables, strength: float = 50.0) -> DataFrame:
-    """Predicted days late for each open invoice, learned from paid invoices' history.
+def _tail_means(residuals: DataFrame, column: str) -> tuple[int, list[float]]:
+    """The lowest whole day of ``column``, and from each day on the mean of all values from there up.
+
+    The values are day differences, so there are no more of them than days in the history.
+    """
+    day = F.floor(column).cast("int").alias("day")
+    rows = residuals.groupBy(day).agg(F.count(F.lit(1)).alias("n"), F.sum(column).alias("s")).collect()
+    found = {r["day"]: (r["n"], r["s"]) for r in rows if r["day"] is not None}
+    means, n, total = [], 0, 0.0
+    for day in range(max(found, default=0), min(found, default=0) - 1, -1):
+        more, s = found.get(day, (0, 0.0))
+        n, total = n + more, total + s
+        means.append(total / n if n else 0.0)
+    return min(found, default=0), means[::-1]
+
+
+def payment_delay_prediction(t: Tables, strength: float = 50.0,
+                             as_of: dt.date | str | None = None) -> DataFrame:
+    """Predicted days late for each invoice open on ``as_of``, given that it is still unpaid then.
 
     Open: not paid (no paid date, status not paid in any spelling) and not
-    cancelled. The delay profile is learned from paid invoices (see
-    :class:`DelayProfile`); the result gives the predicted delay in days
-    (negative: paid early) and the implied payment date.
+    cancelled. The delay profile is learned from payments up to ``as_of`` (see
+    :class:`DelayProfile`). An invoice that is overdue already can only be paid
+    later still, so its prediction adds the mean of those deviations from the profile that
+    would put the payment on ``as_of`` or later; if no payment was ever that late, the payment is
+    expected on ``as_of``. The result gives the predicted delay in days (negative: paid
+    early) and the implied payment date, which is never before ``as_of``.
     """
-    model = DelayProfile.fit(paid_history(t), strength)
+    as_of = as_date(as_of)
+    history = paid_history(t).filter(F.col("paid_date") <= F.lit(as_of))
+    model = DelayProfile.fit(history, strength)
+    deviations = model.predict(history, "_p").select((F.col("delay") - F.col("_p")).alias("_r"))
+    lowest, means = _tail_means(deviations, "_r")
     open_inv = _with_terms(t.invoices_once(
         "vendor_id", "cost_center_id", "category", "invoice_date", "due_date", "paid_date", "status",
     ).filter(F.col("paid_date").isNull() & ~F.coalesce(_status_key().isin(*CLOSED_VARIANTS), F.lit(False))))
-    return model.predict(open_inv, "predicted_delay_days").select(
+    late = F.datediff(F.lit(as_of), F.col("due_date"))
+    place = F.greatest(F.ceil(late - F.col("_p")).cast("int") - F.lit(lowest), F.lit(0))
+    more = F.get(F.lit(means), F.when(late.isNotNull(), place))
+    delay = F.when(late.isNull(), F.col("_p")).otherwise(
+        F.greatest(late.cast("double"), F.coalesce(F.col("_p") + more, late.cast("double"))))
+    return model.predict(open_inv, "_p").withColumn("predicted_delay_days", delay).select(
         "invoice_id", "vendor_id", "cost_center_id", "status", "due_date", "predicted_delay_days",
         F.date_add(F.col("due_date"), F.round("predicted_delay_days").cast("int")).alias(
             "predicted_paid_date"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.functions.joins import maybe_broadcast
+from costlens.plans.maintenance import append_new
 from costlens.sources.tables import table_location
 
 UNKNOWN = "UNKNOWN_COST_CENTER"
@@ -70,7 +71,8 @@ def ingest_invoices(feed: DataFrame, cost_centers: DataFrame, target: str,
     ``fail``: batches are taken in batch_id order; the batches before the
     first one with a rejected row are appended whole, nothing of that batch
     or later ones is written, and :class:`InvoiceRejectedError` names the
-    reason. Returns the per-batch outcome.
+    reason. Rows that a table holds already are not added again, so a job may be repeated.
+    Returns the per-batch outcome.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
@@ -84,15 +86,13 @@ def ingest_invoices(feed: DataFrame, cost_centers: DataFrame, target: str,
         )
         if first_bad:
             bad_batch, reason = first_bad[0]["batch_id"], first_bad[0]["reason"]
-            accepted.filter(F.col("batch_id") < bad_batch).select(*INVOICE_COLUMNS).write.mode(
-                "append").parquet(table_location(target, "invoices"))
+            append_new(accepted.filter(F.col("batch_id") < bad_batch).select(*INVOICE_COLUMNS),
+                       table_location(target, "invoices"))
             raise InvoiceRejectedError(
                 f"batch {bad_batch} rejected: {reason}; earlier batches were written")
-        accepted.select(*INVOICE_COLUMNS).write.mode("append").parquet(
-            table_location(target, "invoices"))
+        append_new(accepted.select(*INVOICE_COLUMNS), table_location(target, "invoices"))
         return batch_outcomes(verdicts)
-    accepted.select(*INVOICE_COLUMNS).write.mode("append").parquet(
-        table_location(target, "invoices"))
-    verdicts.filter(F.col("reject_reason").isNotNull()).write.mode("append").parquet(
-        table_location(target, "invoice_quarantine"))
+    append_new(accepted.select(*INVOICE_COLUMNS), table_location(target, "invoices"))
+    append_new(verdicts.filter(F.col("reject_reason").isNotNull()),
+               table_location(target, "invoice_quarantine"))
     return batch_outcomes(verdicts)

@@ -13,13 +13,14 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.functions.joins import maybe_broadcast
 from costlens.operators.validation import apply_defaults, domain_rules, not_null_rules
+from costlens.plans.workspace import new_run_dir
+from costlens.sources import files
 from costlens.sources.tables import Tables, read_table, table_location
 
 INVOICE_COLUMNS = [f.name for f in schemas.INVOICES.fields]
@@ -55,6 +56,29 @@ def _first_per_key(rows: DataFrame, key: str, order: list[str], columns: list[st
     )
 
 
+def _stored_and_delivered(existing: DataFrame, feed: DataFrame) -> DataFrame:
+    """Stored and feed invoices together; ``_src`` is 0 for stored rows, 1 for feed rows."""
+    stored = existing.select(
+        F.lit(0).alias("_src"), F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("long").alias("batch_id"), *INVOICE_COLUMNS,
+    )
+    return stored.unionByName(
+        feed.select(F.lit(1).alias("_src"), "received_at", "batch_id", *INVOICE_COLUMNS))
+
+
+def append_new(rows: DataFrame, location: str) -> None:
+    """Append the ``rows`` that the invoice dataset at ``location`` does not hold unchanged already.
+
+    A job that runs again after a failure, or by mistake, so adds nothing twice. Only stored
+    rows with an id among the new ones are compared.
+    """
+    if files.exists(rows.sparkSession, location):
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(location)
+        ids = rows.select("invoice_id").distinct()
+        rows = rows.exceptAll(stored.join(ids, "invoice_id", "left_semi").select(rows.columns))
+    rows.write.mode("append").parquet(location)
+
+
 def insert_ignore(existing: DataFrame, batch: DataFrame, target: str) -> DataFrame:
     """Add batch invoices whose id is not stored yet; stored rows win.
 
@@ -62,11 +86,9 @@ def insert_ignore(existing: DataFrame, batch: DataFrame, target: str) -> DataFra
     taken. The new version is written to ``target``; running again with
     its output as ``existing`` adds nothing.
     """
-    stored = existing.select(*INVOICE_COLUMNS).dropDuplicates(["invoice_id"])
-    fresh = batch.join(stored.select("invoice_id"), "invoice_id", "left_anti")
-    first = _first_per_key(fresh, "invoice_id", ["received_at", "batch_id"], INVOICE_COLUMNS,
-                           newest=False)
-    stored.unionByName(first).write.parquet(target)
+    first = _first_per_key(_stored_and_delivered(existing, batch), "invoice_id",
+                           ["_src", "received_at", "batch_id"], INVOICE_COLUMNS, newest=False)
+    first.write.parquet(target)
     return existing.sparkSession.read.schema(schemas.INVOICES).parquet(target)
 
 
@@ -102,8 +124,7 @@ def insert_strict(existing: DataFrame, feed: DataFrame, target: str,
     ).withColumn("accepted", F.col("conflicting_keys") == 0)
     verdict = verdict.select("batch_id", "batch_rows", "conflicting_keys", "accepted")
     ok = verdict.filter("accepted").select("batch_id")
-    feed.join(ok, "batch_id", "left_semi").select(*INVOICE_COLUMNS).write.mode("append").parquet(
-        target)
+    append_new(feed.join(ok, "batch_id", "left_semi").select(*INVOICE_COLUMNS), target)
     return verdict
 
 
@@ -114,15 +135,8 @@ def merge_invoice_feed(existing: DataFrame, feed: DataFrame, target: str) -> Dat
     then batch_id. The result does not depend on delivery order, so a
     replay of the same feed writes the same table.
     """
-    stored = existing.select(
-        F.lit(0).alias("_src"), F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("long").alias("batch_id"), *INVOICE_COLUMNS,
-    )
-    delivered = feed.select(F.lit(1).alias("_src"), "received_at", "batch_id", *INVOICE_COLUMNS)
-    merged = _first_per_key(
-        stored.unionByName(delivered), "invoice_id", ["_src", "received_at", "batch_id"],
-        INVOICE_COLUMNS, newest=True,
-    )
+    merged = _first_per_key(_stored_and_delivered(existing, feed), "invoice_id",
+                            ["_src", "received_at", "batch_id"], INVOICE_COLUMNS, newest=True)
     merged.write.parquet(target)
     return existing.sparkSession.read.schema(schemas.INVOICES).parquet(target)
 
@@ -131,12 +145,12 @@ def shift_dates(t: Tables, target: str, years: int = 5) -> DataFrame:
     """Move business dates forward by ``years`` × 12 months, writing shifted copies to ``target``.
 
     A day past the month's end clamps to its last day; NULL stays NULL.
-    Returns the shifted invoices read back.
+    A location that exists already is refused. Returns the shifted invoices read back.
     """
     for table, cols in schemas.SHIFTED_DATES.items():
         df = t.table(table)
-        df.withColumns({c: F.add_months(F.col(c), 12 * years) for c in cols}).write.mode(
-            "overwrite").parquet(table_location(target, table))
+        df.withColumns({c: F.add_months(F.col(c), 12 * years) for c in cols}).write.parquet(
+            table_location(target, table))
     return read_table(t.spark, target, "invoices")
 
 
@@ -211,18 +225,17 @@ def warehouse_build(t: Tables, target: str) -> DataFrame:
     """
     spark = t.spark
     clean_root, bad_root = f"{target}/clean", f"{target}/quarantine"
+    work = new_run_dir(spark, "warehouse-checked")
 
     def build(table: str) -> None:
-        checked = _checked(t, table, clean_root).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            clean = checked.filter(F.size("rules") == 0).drop("rules")
-            if table in DATE_ORDERED:
-                clean = clean.sortWithinPartitions(DATE_ORDERED[table])
-            clean.write.mode("overwrite").parquet(table_location(clean_root, table))
-            checked.filter(F.size("rules") > 0).write.mode("overwrite").parquet(
-                table_location(bad_root, table))
-        finally:
-            checked.unpersist()
+        _checked(t, table, clean_root).write.parquet(f"{work}/{table}")
+        checked = spark.read.parquet(f"{work}/{table}")
+        clean = checked.filter(F.size("rules") == 0).drop("rules")
+        if table in DATE_ORDERED:
+            clean = clean.sortWithinPartitions(DATE_ORDERED[table])
+        clean.write.mode("overwrite").parquet(table_location(clean_root, table))
+        checked.filter(F.size("rules") > 0).write.mode("overwrite").parquet(
+            table_location(bad_root, table))
 
     for level in dependency_levels():
         for name in level:

@@ -2,12 +2,13 @@
 
 Outputs go under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), which every executor can reach. Only when the
-session has none (a local session, as in tests) is a private folder
-created and registered as the checkpoint folder.
+session has none and runs on this machine alone (as in tests) is a private
+folder created and registered as the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -15,13 +16,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new local folder only if unset."""
+    """The session's shared checkpoint folder; a local session without one gets a new local folder."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="costlens-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

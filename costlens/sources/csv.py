@@ -32,6 +32,7 @@ _WRITE_OPTIONS = {
     "header": "true", "sep": ",", "encoding": "UTF-8", "lineSep": "\r\n",
     "nullValue": "NULL", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 _READ_OPTIONS = {
     "header": "true", "sep": ",", "encoding": "UTF-8", "nullValue": "NULL", "quote": '"',

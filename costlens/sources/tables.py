@@ -11,13 +11,20 @@ NULLs or silently widen types.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costlens import schemas
 from costlens.functions.joins import maybe_broadcast
+from costlens.sources import files
 
 
 class SchemaMismatchError(ValueError):
@@ -50,45 +57,69 @@ def verify_schema(found: T.StructType, declared: T.StructType, where: str) -> No
         raise SchemaMismatchError(f"{where}: {detail}")
 
 
-# Facts about a stored dataset that hold while its set of files is unchanged:
-# that its footer schema matched the declaration, and its row count. Keyed
-# by location and the listed file names, so a dataset rewritten to new
-# files (Spark names every written part file uniquely) is checked again.
-_FILE_FACTS: dict[tuple[str, tuple[str, ...]], dict[str, object]] = {}
+# Facts about a stored dataset that hold while it is unchanged: that all its
+# files have the declared schema, and its row count.
+_FILE_FACTS: dict[tuple, dict[str, object]] = {}
 _FILE_FACTS_LIMIT = 4096
 
 
-def _facts(df: DataFrame, location: str) -> dict[str, object]:
-    key = (location, tuple(sorted(df.inputFiles())))
-    facts = _FILE_FACTS.get(key)
-    if facts is None:
-        if len(_FILE_FACTS) >= _FILE_FACTS_LIMIT:
-            _FILE_FACTS.clear()
-        facts = _FILE_FACTS.setdefault(key, {})
-    return facts
+def _facts(spark: SparkSession, location: str) -> dict[str, object]:
+    key = (location, files.fingerprint(spark, location))
+    if key not in _FILE_FACTS and len(_FILE_FACTS) >= _FILE_FACTS_LIMIT:
+        _FILE_FACTS.clear()
+    return _FILE_FACTS.setdefault(key, {})
+
+
+def _column_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The column names in the footer of each listed Parquet file."""
+    for batch in batches:
+        names = []
+        for path in batch.column(0).to_pylist():
+            try:
+                system, inner = FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+            except pa.ArrowInvalid:  # a store that only Spark can read
+                continue
+            with system.open_input_file(unquote(inner)) as file:
+                names.append(sorted(pq.read_schema(file).names))
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.list_(pa.string()))], ["names"])
+
+
+def verify_files(spark: SparkSession, location: str, declared: T.StructType) -> None:
+    """Check every file of a dataset against ``declared``, in tasks.
+
+    Spark merges the footers, which finds other types and columns too many. A
+    column that only some files lack needs a look at each file's own names.
+    """
+    folder = files.is_folder(spark, location)
+    merged = spark.read.option("mergeSchema", folder).parquet(location).schema
+    verify_schema(merged, declared, location)
+    if folder:
+        parts = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(location).select("path")
+        for row in parts.mapInArrow(_column_names, "names array<string>").distinct().collect():
+            found = T.StructType([f for f in merged.fields if f.name in row["names"]])
+            verify_schema(found, declared, f"a file of {location}")
 
 
 def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:
     """Read one stored table with its declared schema.
 
-    With ``verify`` the Parquet footer schema is compared with the
-    declaration first (a metadata read, no data is scanned), once per set
-    of files.
+    With ``verify`` the schema of every file is compared with the declaration
+    first (a metadata read, no data is scanned), once while the files are unchanged.
     """
     declared = schemas.ALL_TABLES[name]
     location = table_location(root, name)
     df = spark.read.schema(declared).parquet(location)
     if verify:
-        facts = _facts(df, location)
+        facts = _facts(spark, location)
         if not facts.get("verified"):
-            verify_schema(spark.read.parquet(location).schema, declared, location)
+            verify_files(spark, location, declared)
             facts["verified"] = True
     return df
 
 
 def stored_row_count(df: DataFrame, location: str) -> int:
-    """Row count of the stored dataset read as ``df``, counted once per set of files."""
-    facts = _facts(df, location)
+    """Row count of the stored dataset read as ``df``, counted once while its files are unchanged."""
+    facts = _facts(df.sparkSession, location)
     if "rows" not in facts:
         facts["rows"] = df.count()
     return int(facts["rows"])

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from costlens import schemas
+from costlens.sources import files
 
 
 def feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -24,10 +24,20 @@ def feed_stream(spark: SparkSession, source_dir: str, file_glob: str | None = No
     return reader.parquet(source_dir)
 
 
+def feed_source(spark: SparkSession, location: str) -> tuple[str, str | None]:
+    """The folder to stream from and a file filter, for a feed stored at ``location``.
+
+    Spark streams folders only, so a feed that is a single file is picked out of its
+    parent folder by name.
+    """
+    if files.is_folder(spark, location):
+        return location, None
+    parent, _, name = location.rpartition("/")
+    return parent, name
+
+
 def read_epochs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder of ``epoch=<id>`` outputs; empty (with ``schema``) if nothing was written."""
-    try:
+    if files.exists(spark, path):
         return spark.read.parquet(path)
-    except AnalysisException:
-        fields = list(schema.fields) + [T.StructField("epoch", T.LongType(), True)]
-        return spark.createDataFrame([], T.StructType(fields))
+    return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("epoch", T.LongType())]))
