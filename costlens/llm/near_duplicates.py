@@ -124,6 +124,12 @@ def _saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _discard(spark: SparkSession, path: str) -> None:
+    """Free the space of an intermediate table that this run wrote and no later step reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``root`` for every end of ``links`` (columns a and b); equal roots are connected.
 
@@ -234,6 +240,7 @@ def near_duplicates(
 
     left = _with_likely_links(_with_roots(members.select("band", "node"), roots), kinds, percent)
     blocks = _saved(_blocks(_saved(left, f"{folder}/left"), texts, SET_BLOCK), f"{folder}/blocks")
+    _discard(documents.sparkSession, f"{folder}/texts")
     merged = connected_components(_links_between_blocks(blocks, percent), f"{folder}/rest")
     final = _with_roots(kinds.select("node", "digest"), roots)
     merged = merged.select(F.col("node").alias("root"), F.col("root").alias("top"))
