@@ -150,7 +150,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         current = _saved(moved.select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct(), f"{folder}/links-{k + 1}")
         moves.append(move)
     if not moves:
-        return both.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = moves[-1]
     for move in reversed(moves[:-1]):
         later = roots.select(F.col("node").alias("at"), F.col("root").alias("final"))

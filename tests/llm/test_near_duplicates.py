@@ -46,5 +46,11 @@ def test_large_group_of_similar_texts(spark):
     assert found == brute_force(texts, 2)
 
 
+def test_no_links_at_all(spark):
+    texts = [made_up_text(seed) for seed in range(20)]
+    texts.append(edited(texts[0], 40, random.Random(5)))  # a candidate, but no link
+    assert {r.component_id for r in near_duplicates(documents(spark, texts)).collect()} == set(range(21))
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
