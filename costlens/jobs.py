@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.common import DEFAULT_AS_OF
-from costlens.operators import (analytics, cloud, hardware, licenses, procurement, profiling,
+from costlens.operators import (analytics, cloud, currency, hardware, licenses, procurement, profiling,
                                 reports, spend, validation)
-from costlens.plans import governance, maintenance, publishing
+from costlens.operators import duplicate_payments as payments
+from costlens.plans import dashboard, governance, maintenance, publishing, spend_tables
 from costlens.plans.workspace import new_run_dir
 from costlens.sources import csv as csv_exchange
 from costlens.sources.tables import Tables, open_tables, read_table, table_location
@@ -61,6 +62,14 @@ def spend_by_currency(spark: SparkSession, path: str) -> DataFrame:
     return profiling.spend_by_currency(open_tables(spark, path))
 
 
+def cloud_chargeback(spark: SparkSession, path: str) -> DataFrame:
+    return currency.cloud_chargeback(open_tables(spark, path))
+
+
+def duplicate_payments(spark: SparkSession, path: str, window_days: int = 20) -> DataFrame:
+    return payments.duplicate_payments(open_tables(spark, path), window_days)
+
+
 def master_spend(spark: SparkSession, path: str) -> DataFrame:
     return spend.master_spend(open_tables(spark, path))
 
@@ -379,6 +388,37 @@ def publish_report_pack(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF,
                                           _target(spark, "publish_report_pack", target), as_of)
 
 
+def fx_normalized_spend(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    return spend_tables.publish_pln_spend(open_tables(spark, path), _target(spark, "fx_normalized_spend", target))
+
+
+def taxonomy_table(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    t = open_tables(spark, path)
+    lookup = table_location(_target(spark, "taxonomy_table", target), "it_taxonomy")
+    return spend_tables.taxonomy_coverage(t, spend_tables.load_taxonomy(t, lookup))
+
+
+def consolidate_vendors(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    return spend_tables.consolidate_vendors(open_tables(spark, path), _target(spark, "consolidate_vendors", target))
+
+
+def nightly_spend_refresh(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    return spend_tables.nightly_spend_refresh(open_tables(spark, path), _target(spark, "nightly_spend_refresh", target))
+
+
+def dashboard_model(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    return dashboard.dashboard_model(open_tables(spark, path), _target(spark, "dashboard_model", target))
+
+
+def license_reharvest_plan(spark: SparkSession, path: str, idle_days: int = 30,
+                           target: str | None = None) -> DataFrame:
+    """Writes the list of seats to reclaim and returns the plan per license."""
+    t = open_tables(spark, path)
+    out = table_location(_target(spark, "license_reharvest_plan", target), "seats_to_reclaim")
+    licenses.seats_to_reclaim(t, idle_days).write.parquet(out)
+    return licenses.license_reharvest_plan(t, spark.read.parquet(out))
+
+
 # Streams over the invoice feed: the feed stored under ``path`` (a file or a folder) is read as a
 # stream, processed to the end of what is available, and the final result returned.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from costlens.functions.common import dec, rounded
+from costlens.functions.common import dec, full_name, rounded
 from costlens.sources.tables import Tables
 
 USAGE_COLUMNS = ["license_id", "log_id", "snapshot_date", "seats_active", "seats_purchased",
@@ -137,6 +137,47 @@ def license_cost_per_seat(t: Tables) -> DataFrame:
     )
 
 
+def seats_to_reclaim(t: Tables, idle_days: int = 30) -> DataFrame:
+    """Every held seat of an active license whose holder has left or stopped using it, with person and reason.
+
+    ``leaver``: the employee is no longer active. ``idle``: neither handed out nor used within ``idle_days``
+    before the license's latest usage snapshot; without a snapshot no seat is idle.
+    """
+    lic = t.small(_active_licenses(t).select("license_id", "product_name"), "software_licenses")
+    latest = t.small(
+        t.license_usage_log.groupBy("license_id").agg(F.max("snapshot_date").alias("latest_snapshot"))
+        .join(lic.select("license_id"), "license_id", "left_semi"), "software_licenses")
+    people = t.small(
+        t.employees.select("employee_id", full_name().alias("employee_name"), "email",
+                           (F.col("is_active") == 0).alias("left")), "employees")
+    last_sign = F.greatest("assigned_date", "last_active_date")
+    idle = F.col("latest_snapshot").isNotNull() & (
+        last_sign.isNull() | (F.datediff("latest_snapshot", last_sign) > idle_days))
+    held = t.license_assignments.filter(F.col("released_date").isNull())
+    return (
+        held.join(lic, "license_id").join(latest, "license_id", "left").join(people, "employee_id", "left")
+        .withColumn("reason", F.when(F.col("left"), "leaver").when(idle, "idle"))
+        .filter(F.col("reason").isNotNull())
+        .select("assignment_id", "license_id", "product_name", "employee_id", "employee_name", "email",
+                "assigned_date", "last_active_date", "latest_snapshot", "reason")
+    )
+
+
+def license_reharvest_plan(t: Tables, seats: DataFrame) -> DataFrame:
+    """Per license, the ``seats`` to reclaim (see :func:`seats_to_reclaim`) and what they cost a month."""
+    per_license = seats.groupBy("license_id").agg(
+        F.count_if(F.col("reason") == "leaver").alias("leaver_seats"),
+        F.count_if(F.col("reason") == "idle").alias("idle_seats"),
+        F.count(F.lit(1)).alias("reclaim_seats"),
+    )
+    lic = t.software_licenses.select("license_id", "product_name", "license_type", "unit_price_monthly")
+    saving = F.when(F.col("license_type") == "Per-Seat",
+                    F.col("reclaim_seats").cast("decimal(18,0)") * F.col("unit_price_monthly")).otherwise(F.lit(0))
+    return per_license.join(t.small(lic, "software_licenses"), "license_id").select(
+        "license_id", "product_name", "leaver_seats", "idle_seats", "reclaim_seats",
+        dec(saving).alias("monthly_saving"))
+
+
 def _underutilized(t: Tables, below: float) -> DataFrame:
     latest = latest_usage(t).filter(F.col("utilization_pct") < F.lit(below))
     lic = _active_licenses(t).select("license_id", "vendor_id", "product_name", "renewal_date",

@@ -146,6 +146,22 @@ INVOICE_FEED = T.StructType(
     + [f for f in INVOICES.fields if f.name != "invoice_id"]
 )
 
+LICENSE_ASSIGNMENTS = _schema(
+    ("assignment_id", LONG),
+    ("license_id", LONG),
+    ("employee_id", LONG),
+    ("assigned_date", DATE),
+    ("released_date", DATE),
+    ("last_active_date", DATE),
+)
+
+EXCHANGE_RATES = _schema(
+    ("rate_id", LONG),
+    ("currency", STR),
+    ("rate_date", DATE),
+    ("rate_to_pln", T.DecimalType(10, 4)),
+)
+
 # Stored tables in load order: parents before the tables that reference them.
 STORED_TABLES: dict[str, T.StructType] = {
     "cost_centers": COST_CENTERS,
@@ -158,7 +174,13 @@ STORED_TABLES: dict[str, T.StructType] = {
     "invoices": INVOICES,
 }
 
-ALL_TABLES: dict[str, T.StructType] = {**STORED_TABLES, "invoice_feed": INVOICE_FEED}
+RAW_TABLES: dict[str, T.StructType] = {**STORED_TABLES, "invoice_feed": INVOICE_FEED}
+
+ALL_TABLES: dict[str, T.StructType] = {
+    **RAW_TABLES,
+    "license_assignments": LICENSE_ASSIGNMENTS,
+    "exchange_rates": EXCHANGE_RATES,
+}
 
 
 def key_column(table: str) -> str:

@@ -199,6 +199,8 @@ class Tables:
     license_usage_log = property(lambda self: self.table("license_usage_log"))
     invoices = property(lambda self: self.table("invoices"))
     invoice_feed = property(lambda self: self.table("invoice_feed"))
+    license_assignments = property(lambda self: self.table("license_assignments"))
+    exchange_rates = property(lambda self: self.table("exchange_rates"))
 
     # Stored copies of one invoice (or usage snapshot) are identical, so the
     # distinct projected rows are exactly one row per key. A distinct over

@@ -10,7 +10,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["cost_centers", "vendor_accounts", "contracts", "employees", "software_licenses",
-          "hardware_assets", "license_usage_log", "invoices", "invoice_feed"]
+          "hardware_assets", "license_usage_log", "invoices", "invoice_feed",
+          "license_assignments", "exchange_rates"]
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
