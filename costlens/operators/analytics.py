@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from costlens.functions.common import month_start
 from costlens.functions.common import as_date
 from costlens.functions.joins import maybe_broadcast
-from costlens.plans.workspace import shared_root
+from costlens.plans.workspace import new_run_dir, shared_root
 from costlens.sources.tables import Tables
 
 
@@ -126,8 +126,9 @@ def median_brackets(values: DataFrame, key: str, value: str, accuracy: int = 100
     """
     margin = 2.0 / accuracy
     vtype = values.schema[value].dataType
-    shared_root(values.sparkSession)
-    values = values.select(key, value).filter(F.col(value).isNotNull()).checkpoint(eager=True)
+    stored = new_run_dir(values.sparkSession, "median-values")
+    values.select(key, value).filter(F.col(value).isNotNull()).write.parquet(stored)
+    values = values.sparkSession.read.parquet(stored)
     first = values.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("q"),
@@ -180,20 +181,20 @@ def exact_median(values: DataFrame, key: str, value: str, accuracy: int = 10000,
 
 def invoice_amount_outliers(t: Tables, factor: float = 10, min_invoices: int = 5) -> DataFrame:
     """Invoices above ``factor`` times their vendor's median amount, for audit."""
-    inv = t.invoices_once(
-        "vendor_id", "amount_gross",
-        where=F.col("vendor_id").isNotNull() & F.col("amount_gross").isNotNull(),
-    )
-    medians = exact_median(inv.select("vendor_id", "amount_gross"), "vendor_id", "amount_gross")
+    usable = F.col("vendor_id").isNotNull() & F.col("amount_gross").isNotNull()
+    values = t.invoices_once("vendor_id", "amount_gross", where=usable).select("vendor_id", "amount_gross")
+    medians = exact_median(values, "vendor_id", "amount_gross")
     medians = medians.filter((F.col("n") >= min_invoices) & (F.col("median") > 0)).select(
         "vendor_id", F.col("median").alias("vendor_median")
-    )
-    return (
-        inv.join(medians, "vendor_id")
-        .filter(F.col("amount_gross").cast("double") > F.lit(float(factor)) * F.col("vendor_median"))
-        .select("invoice_id", "vendor_id", "amount_gross", "vendor_median",
-                (F.col("amount_gross").cast("double") / F.col("vendor_median")).alias("ratio"))
-    )
+    ).checkpoint(eager=True)
+    medians = maybe_broadcast(medians, medians.count())
+    amount = F.col("amount_gross").cast("double")
+
+    def far_above(inv: DataFrame) -> DataFrame:
+        return inv.join(medians, "vendor_id").filter(amount > F.lit(float(factor)) * F.col("vendor_median"))
+
+    return t.invoices_once("vendor_id", "amount_gross", where=usable, narrow=far_above).join(medians, "vendor_id").select(
+        "invoice_id", "vendor_id", "amount_gross", "vendor_median", (amount / F.col("vendor_median")).alias("ratio"))
 
 
 PAID_VARIANTS = ("PAID",)

@@ -17,8 +17,11 @@ def _active_licenses(t: Tables) -> DataFrame:
     return t.software_licenses.filter(F.col("is_active") == 1)
 
 
-def shelfware(t: Tables) -> DataFrame:
-    """Active licenses with unused purchased seats, and the monthly cost of those seats."""
+def shelfware(t: Tables, *more: str) -> DataFrame:
+    """Active licenses with unused purchased seats, and the monthly cost of those seats.
+
+    ``more`` names further license columns to keep.
+    """
     lic = _active_licenses(t).filter(F.col("seats_purchased") > F.col("seats_used"))
     unused = F.col("seats_purchased") - F.col("seats_used")
     waste = F.when(
@@ -27,7 +30,7 @@ def shelfware(t: Tables) -> DataFrame:
     ).otherwise(F.lit(0))
     return lic.join(t.vendors("vendor_name"), "vendor_id").select(
         "license_id", "vendor_name", "product_name", "annual_cost", "renewal_date",
-        unused.alias("unused_seats"), dec(waste).alias("monthly_waste"),
+        unused.alias("unused_seats"), dec(waste).alias("monthly_waste"), *more,
     )
 
 

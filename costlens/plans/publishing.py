@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.common import DEFAULT_AS_OF, as_date
 from costlens.operators import cloud, hardware, licenses, procurement, profiling, reports, spend
+from costlens.plans.workspace import new_run_dir
 from costlens.sources.tables import Tables
 
 VIEWS = ("v_master_it_spend", "v_final_spend_analysis", "v_contract_expiry_alerts")
@@ -73,16 +74,15 @@ def publish_report_pack(t: Tables, target: str, as_of: dt.date = DEFAULT_AS_OF,
     """Run every report of the pack for ``as_of`` and write each to its own folder.
 
     Folders are ``target/as_of=<date>/<report>``, overwritten on a rerun for
-    the same date. The invoices are deduplicated once into
-    ``_shared/invoices_once.parquet`` for all reports. Reports are
+    the same date. The invoices are deduplicated once, into the shared
+    checkpoint folder, for all reports. Reports are
     independent Spark jobs, submitted ``parallelism`` at a time so small
     ones overlap. Returns each report's row count, read back from what was
     written.
     """
     as_of = as_date(as_of)
     base = f"{target}/as_of={as_of.isoformat()}"
-    t.share_invoices_once(f"{base}/_shared/invoices_once.parquet")
-    pack = report_pack(t, as_of)
+    pack = report_pack(t.with_invoices_once(new_run_dir(t.spark, "report-pack-invoices")), as_of)
 
     def write(item):
         name, df = item

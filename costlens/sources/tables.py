@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -206,20 +206,22 @@ class Tables:
     # distinct projected rows are exactly one row per key. A distinct over
     # the projection is a hash aggregate on the kept columns only, and
     # filters on those columns can still move below it to the scan.
-    def invoices_once(self, *columns: str, where=None) -> DataFrame:
-        """Invoices with identical repeated rows counted once, narrowed to ``columns``."""
+    def invoices_once(self, *columns: str, where=None,
+                      narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Invoices with identical repeated rows counted once, narrowed to ``columns``.
+
+        ``where`` and ``narrow`` (for filters that need a lookup, say) are applied first, so that
+        only the rows they keep are shuffled to remove repeats.
+        """
         cols = ["invoice_id"] + [c for c in columns if c != "invoice_id"]
-        if self._invoices_once is not None:
-            df = self._invoices_once
-            return (df.filter(where) if where is not None else df).select(*cols)
-        df = self.invoices
+        df = self.invoices if self._invoices_once is None else self._invoices_once
         if where is not None:
             df = df.filter(where)
-        df = df.select(*cols)
-        return df if self.deduplicated else df.distinct()
+        df = (df if narrow is None else narrow(df)).select(*cols)
+        return df if self.deduplicated or self._invoices_once is not None else df.distinct()
 
-    def share_invoices_once(self, location: str) -> None:
-        """Write the invoices once, repeated copies removed, and serve later reports from there.
+    def with_invoices_once(self, location: str) -> "Tables":
+        """Write the invoices once, repeated copies removed; return a bundle whose reports read that copy.
 
         For jobs that run many reports over the same invoices: one
         deduplicating shuffle and one write replace a shuffle per report,
@@ -228,11 +230,13 @@ class Tables:
         nothing is written for them.
         """
         if self.deduplicated:
-            return
+            return self
         # Date order within each file lets reporting-year filters skip row groups.
-        self.invoices.distinct().sortWithinPartitions("invoice_date").write.mode(
-            "overwrite").parquet(location)
-        self._invoices_once = self.spark.read.schema(schemas.INVOICES).parquet(location)
+        self.invoices.distinct().sortWithinPartitions("invoice_date").write.parquet(location)
+        shared = Tables(self.spark, self.root, self._frames, self.verify)
+        shared._given, shared._counts = self._given, self._counts
+        shared._invoices_once = self.spark.read.schema(schemas.INVOICES).parquet(location)
+        return shared
 
     def usage_once(self, *columns: str) -> DataFrame:
         """Usage snapshots with identical repeated rows counted once."""
