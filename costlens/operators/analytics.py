@@ -10,7 +10,7 @@ from pyspark.sql import Window
 
 from costlens.functions.common import month_start
 from costlens.functions.common import as_date
-from costlens.functions.joins import maybe_broadcast
+from costlens.functions.joins import join_per_key, maybe_broadcast
 from costlens.plans.workspace import new_run_dir, shared_root
 from costlens.sources.tables import Tables
 
@@ -48,12 +48,12 @@ def _in_bracket(value: str) -> Column:
     return (F.col("lo").isNull() | (v >= F.col("lo"))) & (F.col("hi").isNull() | (v <= F.col("hi")))
 
 
-def _settle(values: DataFrame, proposal: DataFrame, key: str, value: str) -> DataFrame:
+def _settle(values: DataFrame, proposal: DataFrame, key: str, value: str, keys: int) -> DataFrame:
     """Count the proposed bracket exactly inside the current one; keep it only if it holds both middle ranks."""
     plan_cols = ["n", "k1", "k2", "lo", "hi", "below", "inside", "new_lo", "new_hi"]
     v = F.col(value)
     counts = (
-        values.join(proposal, key).filter(_in_bracket(value))
+        join_per_key(values, proposal, key, ["_deal"], keys).filter(_in_bracket(value))
         .groupBy(key).agg(
             *[F.first(c).alias(c) for c in plan_cols],
             F.count_if(v < F.col("new_lo")).alias("add_below"),
@@ -75,10 +75,10 @@ def _settle(values: DataFrame, proposal: DataFrame, key: str, value: str) -> Dat
 
 
 def _propose(values: DataFrame, plan: DataFrame, key: str, value: str, accuracy: int,
-             grid: int, margin: float) -> DataFrame:
+             grid: int, margin: float, keys: int) -> DataFrame:
     """A narrower bracket per key from a quantile grid over the values inside the current one."""
     fractions = [i / grid for i in range(grid + 1)]
-    inside = values.join(plan, key).filter(_in_bracket(value))
+    inside = join_per_key(values, plan, key, ["_deal"], keys).filter(_in_bracket(value))
     sketched = inside.groupBy(key).agg(
         *[F.first(c).alias(c) for c in ("n", "k1", "k2", "lo", "hi", "below", "inside")],
         F.percentile_approx(value, fractions, accuracy).alias("g"),
@@ -127,7 +127,9 @@ def median_brackets(values: DataFrame, key: str, value: str, accuracy: int = 100
     margin = 2.0 / accuracy
     vtype = values.schema[value].dataType
     stored = new_run_dir(values.sparkSession, "median-values")
-    values.select(key, value).filter(F.col(value).isNotNull()).write.parquet(stored)
+    # Stored with the rows, so that equal values of one key can be spread over tasks as well.
+    deal = F.floor(F.rand(17) * 1024).cast("int").alias("_deal")
+    values.filter(F.col(value).isNotNull()).select(key, value, deal).write.parquet(stored)
     values = values.sparkSession.read.parquet(stored)
     first = values.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
@@ -141,14 +143,11 @@ def median_brackets(values: DataFrame, key: str, value: str, accuracy: int = 100
     ).checkpoint(eager=True)
     keys = first.count()
 
-    def small(df: DataFrame) -> DataFrame:
-        return maybe_broadcast(df, keys)
-
-    plan = _settle(values, small(first), key, value)
+    plan = _settle(values, first, key, value, keys)
     for _ in range(max(0, levels - 1)):
-        proposal = _propose(values, small(plan), key, value, accuracy, grid, margin)
-        plan = _settle(values, small(proposal), key, value)
-    return small(plan), values, keys
+        proposal = _propose(values, plan, key, value, accuracy, grid, margin, keys)
+        plan = _settle(values, proposal, key, value, keys)
+    return maybe_broadcast(plan, keys), values, keys
 
 
 def exact_median(values: DataFrame, key: str, value: str, accuracy: int = 10000,
@@ -162,7 +161,7 @@ def exact_median(values: DataFrame, key: str, value: str, accuracy: int = 10000,
     when the number of keys is within the broadcast limit.
     """
     plan, values, keys = median_brackets(values, key, value, accuracy, levels, grid)
-    in_range = values.join(plan, key).filter(_in_bracket(value))
+    in_range = join_per_key(values, plan, key, ["_deal"], keys).filter(_in_bracket(value))
     per_value = in_range.groupBy(key, value).agg(
         F.count(F.lit(1)).alias("m"), F.first("below").alias("below"),
         F.first("k1").alias("k1"), F.first("k2").alias("k2"), F.first("n").alias("n"),
@@ -187,13 +186,14 @@ def invoice_amount_outliers(t: Tables, factor: float = 10, min_invoices: int = 5
     medians = medians.filter((F.col("n") >= min_invoices) & (F.col("median") > 0)).select(
         "vendor_id", F.col("median").alias("vendor_median")
     ).checkpoint(eager=True)
-    medians = maybe_broadcast(medians, medians.count())
+    vendors = medians.count()
     amount = F.col("amount_gross").cast("double")
 
     def far_above(inv: DataFrame) -> DataFrame:
-        return inv.join(medians, "vendor_id").filter(amount > F.lit(float(factor)) * F.col("vendor_median"))
+        return join_per_key(inv, medians, "vendor_id", ["invoice_id"], vendors).filter(amount > F.lit(float(factor)) * F.col("vendor_median"))
 
-    return t.invoices_once("vendor_id", "amount_gross", where=usable, narrow=far_above).join(medians, "vendor_id").select(
+    outliers = t.invoices_once("vendor_id", "amount_gross", where=usable, narrow=far_above)
+    return join_per_key(outliers, medians, "vendor_id", ["invoice_id"], vendors).select(
         "invoice_id", "vendor_id", "amount_gross", "vendor_median", (amount / F.col("vendor_median")).alias("ratio"))
 
 

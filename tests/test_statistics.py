@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from costlens import jobs
 from costlens.operators import analytics
 from costlens.sources.tables import open_tables
 
@@ -141,3 +142,13 @@ def test_delay_prediction_covers_open_invoices_only(t):
     statuses = {r["status"] for r in pred.select("status").distinct().collect()}
     assert not {"Paid", "paid", "PAID", "Cancelled"} & statuses
     assert pred.filter(F.col("predicted_delay_days").isNull()).count() == 0
+
+
+def test_outliers_are_the_same_when_vendors_exceed_the_broadcast_limit(spark, sf0001):
+    want = sorted(jobs.invoice_amount_outliers(spark, sf0001).collect())
+    spark.conf.set("costlens.broadcast.maxRows", "1")
+    try:
+        found = sorted(jobs.invoice_amount_outliers(spark, sf0001).collect())
+    finally:
+        spark.conf.unset("costlens.broadcast.maxRows")
+    assert want and found == want
