@@ -54,6 +54,37 @@ def test_licences_are_found_in_other_spellings(spark):
     assert found[0].digest is None and len(found) == len(texts)
 
 
+def test_long_licences_are_found_whole_and_by_name(spark):
+    folder = files("costlens.llm").joinpath("licence_texts")
+    known = {p.name.removesuffix(".txt"): p.read_text() for p in folder.iterdir()}
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(known)
+    apache, gpl = known["Apache-2.0"], known["GPL-2.0"]
+    # The names and the wrapping are made up for the test.
+    whole = [
+        *known.items(),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Made-up Name")),
+        ("Apache-2.0", " ".join(apache.partition("   APPENDIX")[0].split())),
+        ("GPL-2.0", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+        ("MIT", "MIT License\n\nCopyright (c) Made-up Name, Inc. and its affiliates.\n\n" + known["MIT"]),
+        ("MIT", "© Made-up Name\n" + known["MIT"]),
+        (None, gpl + "But not on Sundays."),
+    ]
+    lines = {
+        'Licensed under the Apache License, Version 2.0 (the "License");': ["Apache-2.0"],
+        "This project is licensed under the terms of the GNU GPL v3 or later.": ["GPL-3.0"],
+        "Distributed under the GPLv2": ["GPL-2.0"],
+        "SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "Made available under the Mozilla Public License 2.0": ["MPL-2.0"],
+        "License: MIT": ["MIT"],
+        "Licensed under the conditions of a friend": [],
+    }
+    texts = [text for _, text in whole] + [f"Some text.\n{line}\nMore text." for line in lines]
+    found = {r.doc_id: r for r in find_licences(documents(spark, texts), known_licences(spark)).collect()}
+    assert [found[k].licence for k in range(len(whole))] == [name for name, _ in whole]
+    assert [found[len(whole) + k].line_licences for k in range(len(lines))] == list(lines.values())
+
+
 def test_neighbours_on_the_curve_are_neighbours_in_the_grid():
     for dimensions, bits in ((2, 3), (3, 2), (3, 4)):
         cells = sorted(product(range(1 << bits), repeat=dimensions), key=lambda c: curve_place(c, bits))
