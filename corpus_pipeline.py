@@ -10,8 +10,8 @@ stage at most.
 
 - language: documents in no known language (no text, or no letter in it) go.
 - toxicity: documents that the classifier takes for toxic go.
-- near_duplicates: of documents that share 80 % of their runs of five words, one stays. Of rows that
-  repeat its id, one stays too.
+- near_duplicates: of documents that share 80 % of their runs of five words, one stays. Only the
+  texts count: rows may repeat an id or have none.
 - decontamination: documents that hold a passage of a benchmark item go.
 - packing: what is left becomes sequences of 2048 tokens.
 
@@ -41,10 +41,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rows without an id can't be told apart by it, so they stay."""
-    found = near_duplicates(docs)
-    dropped = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Exactly one row of each component stays.
+
+    Where ids are missing or repeated, they can't tell the rows apart. The rows are then written once with
+    a number of their own, since a number drawn anew for each pass could differ.
+    """
+    rows, key = docs, "doc_id"
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        folder, key = new_run_dir(spark, "numbered"), "_row"
+        docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
+        rows = spark.read.parquet(folder)
+    dropped = near_duplicates(rows, key).where("doc_id <> component_id").select(F.col("doc_id").alias(key))
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
