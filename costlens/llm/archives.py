@@ -10,8 +10,9 @@ Spark's own writer and reader move the files, so they work with every file syste
 repeated task leaves no half-written bundle.
 
 Defined results for odd input: a null page is empty; a null address is left out. Rows without a
-page_id are left out, since no record could name them. Rows that repeat a page_id and its
-content are both stored in full.
+page_id get a record id of their own; no revisit can refer to them, so they are stored in full unless a page
+with an id has their content. Rows that repeat a page_id and its content are both stored in full. Where a
+page_id has several contents, a revisit's digest tells which one it means.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import base64
 import hashlib
 import json
 import struct
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,9 +47,10 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Date": date}
+    name = f"<urn:page:{page_id}>" if page_id is not None else f"<{uuid.uuid4().urn}>"
+    head = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": name, "WARC-Date": date}
     if url is not None:
         head["WARC-Target-URI"] = " ".join(url.split())
     if refers_to is not None:
@@ -66,10 +69,10 @@ class _Bundle:
     def __init__(self):
         self.frames: list[bytes] = []
         self.sizes: list[tuple[int, int]] = []
-        self.table: list[tuple[int, int, int, int]] = []
+        self.table: list[tuple[int | None, int, int, int]] = []
         self.open, self.filled, self.total = [], 0, 0
 
-    def add(self, page_id: int, record: bytes) -> None:
+    def add(self, page_id: int | None, record: bytes) -> None:
         self.table.append((page_id, len(self.frames), self.filled, len(record)))
         self.open.append(record)
         self.filled += len(record)
@@ -94,12 +97,14 @@ class _Bundle:
 
 def _with_first_copy(pages: DataFrame, least_bytes: int, folder: str) -> DataFrame:
     """``refers_to``: the smallest page_id with the same content, if it is another page."""
-    keys = pages.where(F.octet_length("payload") >= least_bytes).select("page_id", F.unhex(F.sha2("payload", 256)).alias("content"))
-    first = keys.groupBy("content").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
-    copies = keys.join(first.where("refers_to <> last").drop("last"), "content").where("page_id <> refers_to")
-    copies.select("page_id", "refers_to").distinct().write.parquet(f"{folder}/copies")
+    pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    keys = pages.where(F.octet_length("payload") >= least_bytes).select("page_id", "content")
+    first = keys.groupBy("content").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"), F.bool_or(F.isnull("page_id")).alias("unnamed"))
+    copies = keys.join(first.where("refers_to <> last or unnamed").select("content", "refers_to"), "content")
+    copies = copies.where("refers_to is not null and not (page_id <=> refers_to)")
+    copies.select(F.col("page_id").alias("copy"), F.col("content").alias("copied"), "refers_to").distinct().write.parquet(f"{folder}/copies")
     copies = pages.sparkSession.read.parquet(f"{folder}/copies")
-    return pages.join(maybe_broadcast(copies, copies.count()), "page_id", "left")
+    return pages.join(maybe_broadcast(copies, copies.count()), F.expr("page_id <=> copy and content = copied"), "left")
 
 
 def write_bundles(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> None:
@@ -122,7 +127,7 @@ def write_bundles(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:0
             yield pa.RecordBatch.from_pydict({"content": [own.content()]})
 
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    rows = pages.where("page_id is not null").select("page_id", "url", payload.alias("payload"))
+    rows = pages.select("page_id", "url", payload.alias("payload"))
     rows = _with_first_copy(rows, least_bytes, folder).select("page_id", "url", "payload", "refers_to")
     bundles = rows.mapInArrow(bundle, "content binary").select(F.col("content").cast("string"))
     # One row is one file; the writer ends it with its line separator, the seek table's last bytes.
@@ -142,7 +147,7 @@ def seek_table(content: bytes) -> list[tuple[int, int]]:
     return list(zip(places, sizes, strict=False))
 
 
-def record_table(content: bytes) -> list[tuple[int, int, int, int]]:
+def record_table(content: bytes) -> list[tuple[int | None, int, int, int]]:
     """Page id, frame, and offset and length inside the decompressed frame, for each record."""
     place, size = seek_table(content)[-1]
     return [tuple(r) for r in json.loads(zstandard.decompress(content[place + 8 : place + size]))]
@@ -152,7 +157,7 @@ def _parsed(record: bytes) -> tuple:
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda name: int(fields[name].rpartition(":")[2][:-1]) if name in fields else None
+    page = lambda name: int(fields[name][len("<urn:page:") : -1]) if fields.get(name, "").startswith("<urn:page:") else None
     refers_to = page("WARC-Refers-To")
     size = int(http.rpartition(b"Content-Length: ")[2]) if refers_to is not None else len(payload)
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:") if refers_to is not None else _digest(payload)
