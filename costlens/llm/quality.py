@@ -4,6 +4,8 @@ Each rule bounds the ratio of two measures of the whole text, such as symbols pe
 text passes if it keeps to every rule; the names of broken rules are returned with it. Texts are
 measured where they lie, without a shuffle.
 
+The stop-word rule holds only for languages whose stop words are listed, and for texts with no language given.
+
 Defined results for odd input: null, empty and blank texts have zero words and fail. Rules
 whose divisor is 0 are kept to. Repeated rows are measured each for itself. Five-word windows are
 compared by 64-bit hashes.
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of these languages.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "a and are as at be by for from in is it of on or that the this to was which with "
     "au ce dans de des du elle en est et il la le les par pas pour que qui sur un une "
@@ -46,7 +49,7 @@ BASE_RULES = (
 PROSE_RULES = (
     Rule("word_length", "word_chars", "n_words", 2, 20),
     Rule("symbols", "n_symbols", "n_words", None, 0.25),
-    Rule("stop_words", "n_stop_words", "n_words", 0.01, None),
+    Rule("stop_words", "n_stop_words", "n_listed_words", 0.01, None),
     Rule("repeated_lines", "n_dup_lines", "n_lines", None, 0.5),
 )
 
@@ -76,14 +79,20 @@ def _repeated_words(windows: str) -> Column:
     return F.aggregate(places, nothing, cover, lambda seen: seen["n"])
 
 
-def measure_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and the measures that rules may use."""
+def measure_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str | None = None) -> DataFrame:
+    """``doc_id`` and the measures that rules may use.
+
+    ``lang`` names the column with each text's language code. ``n_listed_words`` is 0 for languages without
+    listed stop words.
+    """
+    code = F.substring_index(F.lower(F.col(lang)), "-", 1) if lang else F.lit(None).cast("string")
+    listed = F.coalesce(code.isin(*STOP_WORD_LANGUAGES), F.lit(True))
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = documents.select(F.col(doc_id).alias("doc_id"), whole.alias("text"))
-    rows = rows.select("doc_id", "text", F.btrim("text", F.lit(BLANKS)).alias("inner"))
+    rows = documents.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), listed.alias("listed"))
+    rows = rows.select("doc_id", "text", "listed", F.btrim("text", F.lit(BLANKS)).alias("inner"))
     words = F.when(F.col("inner") == "", F.array().cast("array<string>")).otherwise(F.split("inner", "[\\x20\\x09-\\x0D]+"))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    rows = rows.select("doc_id", "text", words.alias("words"), lines.alias("lines"))
+    rows = rows.select("doc_id", "text", "listed", words.alias("words"), lines.alias("lines"))
     rows = rows.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     runs = F.transform(
         F.slice("hashes", 1, F.greatest(F.size("words") - WINDOW_WORDS + 1, F.lit(0))),
@@ -102,12 +111,13 @@ def measure_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
         F.coalesce(_repeated_words("windows"), F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.when(F.col("listed"), F.size("words")).otherwise(0).cast("long").alias("n_listed_words"),
     )
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Measures of every document, whether it fails the base rules, and whether it keeps to all rules."""
-    measured = measure_texts(spark.read.parquet(f"{tables}/documents.parquet"))
+    measured = measure_texts(spark.read.parquet(f"{tables}/documents.parquet"), lang="lang")
     judged = measured.select("*", broken_rules(BASE_RULES).alias("base_broken"), broken_rules(PROSE_RULES).alias("prose_broken"))
     return judged.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),

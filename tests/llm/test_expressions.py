@@ -7,7 +7,7 @@ from itertools import pairwise, product
 
 from costlens.llm.chat import conversation_digests, format_conversations, read_turns
 from costlens.llm.licences import find_licences, known_licences
-from costlens.llm.quality import measure_texts
+from costlens.llm.quality import document_quality, measure_texts
 from costlens.llm.sharding import curve_place, hilbert_shards
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_text
 
@@ -38,6 +38,14 @@ def test_quality_measures_equal_brute_force(spark):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected
 
 
+def test_prose_without_listed_stop_words_is_kept(spark, scratch):
+    text = "Утром над рекой стоял густой туман, поэтому лодки вышли только после завтрака."
+    rows = [(1, text, "ru"), (2, text, "en"), (3, text, None), (4, "### " * 12 + text, "ru")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.kept, "stop_words" in r.broken_rules) for r in document_quality(spark, scratch).collect()}
+    assert found == {1: (True, False), 2: (False, True), 3: (False, True), 4: (False, False)}
+
+
 def test_licences_are_found_in_other_spellings(spark):
     mit = files("costlens.llm").joinpath("licence_texts/MIT.txt").read_text()
     texts = [
