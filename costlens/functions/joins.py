@@ -26,14 +26,16 @@ def maybe_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, by: list[str], keys: int,
-                 spread: int = 64) -> DataFrame:
+                 spread: int = 64, how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``per_key``, which holds one row for each of at most ``keys`` keys.
 
+    ``how`` is ``inner`` or ``left``.
+
     Above the broadcast limit each key's rows are spread over ``spread`` parts by the columns ``by``, and
     its one row is repeated for each, so a key with a large share of the rows is never gathered in one task.
     """
     if keys <= broadcast_row_limit(per_key):
-        return rows.join(F.broadcast(per_key), key)
+        return rows.join(F.broadcast(per_key), key, how)
     parts = F.sequence(F.lit(0), F.lit(spread - 1))
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*by), F.lit(spread)).cast("int"))
-    return dealt.join(per_key.withColumn("_part", F.explode(parts)), [key, "_part"]).drop("_part")
+    return dealt.join(per_key.withColumn("_part", F.explode(parts)), [key, "_part"], how).drop("_part")

@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.common import DEFAULT_AS_OF
-from costlens.operators import (analytics, cloud, currency, hardware, licenses, procurement, profiling,
-                                reports, spend, validation)
+from costlens.operators import (analytics, category_prediction, cloud, cloud_planning, commitments, currency,
+                                hardware, licenses, procurement, product_sets, profiling, reports, spend, validation)
+from costlens.operators import contract_suggestions as suggestions
 from costlens.operators import duplicate_payments as payments
-from costlens.plans import dashboard, governance, maintenance, publishing, spend_tables
+from costlens.operators import misspelt_suppliers as misspellings
+from costlens.plans import dashboard, governance, maintenance, publishing, spend_tables, version_log
+from costlens.plans import spend_cube as cubes
 from costlens.plans.workspace import new_run_dir
 from costlens.sources import csv as csv_exchange
 from costlens.sources.tables import Tables, open_tables, read_table, table_location
 from costlens.streaming import ingest as stream_ingest
+from costlens.streaming import silence
 from costlens.streaming import spend as stream_spend
 from costlens.streaming.feed import feed_source
 
@@ -315,6 +319,43 @@ def payment_delay_prediction(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF
     return analytics.payment_delay_prediction(open_tables(spark, path), as_of=as_of)
 
 
+def contract_suggestions(spark: SparkSession, path: str) -> DataFrame:
+    return suggestions.contract_suggestions(open_tables(spark, path))
+
+
+def products_held_together(spark: SparkSession, path: str, min_support: float = 0.05,
+                           min_confidence: float = 0.5) -> DataFrame:
+    return product_sets.products_held_together(open_tables(spark, path), min_support, min_confidence)
+
+
+def misspelt_suppliers(spark: SparkSession, path: str) -> DataFrame:
+    return misspellings.misspelt_suppliers(open_tables(spark, path))
+
+
+def cloud_cost_shifts(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return cloud_planning.cloud_cost_shifts(open_tables(spark, path), as_of)
+
+
+def cloud_commitment_sizing(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF, discount: float = 0.3) -> DataFrame:
+    return cloud_planning.cloud_commitment_sizing(open_tables(spark, path), as_of, discount)
+
+
+def device_retirement_curve(spark: SparkSession, path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return hardware.device_retirement_curve(open_tables(spark, path), as_of)
+
+
+def next_year_commitments(spark: SparkSession, path: str, plan_year: int = 2026) -> DataFrame:
+    return commitments.next_year_commitments(open_tables(spark, path), plan_year)
+
+
+def license_compliance(spark: SparkSession, path: str) -> DataFrame:
+    return commitments.license_compliance(open_tables(spark, path))
+
+
+def contract_billing_check(spark: SparkSession, path: str) -> DataFrame:
+    return commitments.contract_billing_check(open_tables(spark, path))
+
+
 # Write path: each job writes under ``target`` (default: a new folder under the
 # session's shared checkpoint folder) and returns what it wrote, read back.
 
@@ -419,6 +460,21 @@ def license_reharvest_plan(spark: SparkSession, path: str, idle_days: int = 30,
     return licenses.license_reharvest_plan(t, spark.read.parquet(out))
 
 
+def predict_invoice_category(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Also writes ``category_accuracy``, measured on withheld examples."""
+    return category_prediction.predict_invoice_category(open_tables(spark, path), _target(spark, "predict_invoice_category", target))
+
+
+def invoice_version_log(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    out = table_location(_target(spark, "invoice_version_log", target), "invoice_version_log")
+    return version_log.update_version_log(open_tables(spark, path), out)
+
+
+def spend_cube(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    out = table_location(_target(spark, "spend_cube", target), "spend_cube")
+    return cubes.spend_cube(open_tables(spark, path), out)
+
+
 # Streams over the invoice feed: the feed stored under ``path`` (a file or a folder) is read as a
 # stream, processed to the end of what is available, and the final result returned.
 
@@ -457,3 +513,10 @@ def daily_feed_volume(spark: SparkSession, path: str, target: str | None = None)
     folder, only = _feed(spark, path)
     return stream_spend.daily_feed_volume(spark, folder, f"{root}/out", f"{root}/checkpoint",
                                           only)
+
+
+def stopped_deliveries(spark: SparkSession, path: str, silence_days: int = 30, target: str | None = None) -> DataFrame:
+    root = _target(spark, "stopped_deliveries", target)
+    folder, only = _feed(spark, path)
+    return silence.stopped_deliveries(spark, open_tables(spark, path).invoice_feed, folder, f"{root}/out", f"{root}/checkpoint",
+                                      silence_days, only)
