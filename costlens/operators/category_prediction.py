@@ -28,13 +28,13 @@ CHOICES = {"vendor and description": (VENDOR, DESCRIPTION), "description": (DESC
            "most common category": ()}
 #: Weights tried for the common shares, as a number of examples.
 STRENGTHS = [10.0 ** k for k in range(-3, 7)]
-VOTES = "array<struct<label: string, prior: double, weight: double>>"
+VOTES = "map<string, struct<prior: double, weight: double>>"
 #: One example in so many is withheld to measure accuracy.
 WITHHELD = 5
 
 
 class CategoryModel(NamedTuple):
-    votes: DataFrame  # kind, clue, votes: for each category seen with the clue, its log share and the clue's weight
+    votes: DataFrame  # kind, clue, votes: the log share and the clue's weight of each category seen with it
     sizes: dict[str, int]
     common: str | None
     common_share: float
@@ -76,7 +76,7 @@ def fit_categories(examples: DataFrame) -> CategoryModel:
         best = STRENGTHS[max(range(len(STRENGTHS)), key=lambda k: (row["fit"][k], k))]
         strength = F.when(F.col("kind") == row["kind"], F.lit(best)).otherwise(strength)
     votes = clues.withColumn("s", strength).select("kind", "clue", F.expr(
-        "transform(seen, x -> struct(x.label, ln(x.share) as prior, ln(1 + x.n / (s * x.share)) as weight))").cast(VOTES).alias("votes"))
+        "map_from_entries(transform(seen, x -> struct(x.label, struct(ln(x.share) as prior, ln(1 + x.n / (s * x.share)) as weight))))").cast(VOTES).alias("votes"))
     return CategoryModel(votes, {r["kind"]: r["clues"] for r in likely},
                          common and common["label"], common["share"] if common else 1.0)
 
@@ -88,9 +88,9 @@ def _description_votes(model: CategoryModel, invoices: DataFrame) -> DataFrame:
     words = model.votes.filter(F.col("kind") == WORD).select(F.col("clue").alias("_word"), "votes")
     new = asked.join(known, "description", "left_anti").select("description", F.explode(_words(F.col("description"))).alias("_word"))
     judged = (
-        new.join(words, "_word").select("description", F.inline("votes"))
-        .groupBy("description", "label").agg(F.first("prior").alias("prior"), F.sum("weight").alias("weight"))
-        .groupBy("description").agg(F.collect_list(F.struct("label", "prior", "weight")).cast(VOTES).alias("votes"))
+        new.join(words, "_word").select("description", F.explode("votes").alias("label", "v"))
+        .groupBy("description", "label").agg(F.struct(F.first("v.prior").alias("prior"), F.sum("v.weight").alias("weight")).alias("v"))
+        .groupBy("description").agg(F.map_from_entries(F.collect_list(F.struct("label", "v"))).cast(VOTES).alias("votes"))
     )
     return known.join(asked, "description", "left_semi").unionByName(judged)
 
@@ -99,14 +99,17 @@ def _category(model: CategoryModel, votes: list[str]) -> Column:
     """The category with the highest summed weight; one that no clue names keeps its share alone."""
     if model.common is None:
         return F.lit(None).cast("string")
-    common = F.array(F.struct(F.lit(model.common).alias("label"), F.log(F.lit(model.common_share)).alias("prior"), F.lit(0.0).alias("weight")))
-    ballots = F.concat(common.cast(VOTES), *[F.coalesce(F.col(c), F.array().cast(VOTES)) for c in votes])
+    named = F.array_distinct(F.concat(F.array(F.lit(model.common)), *[F.coalesce(F.map_keys(c), F.array().cast("array<string>")) for c in votes]))
+    share = F.log(F.lit(model.common_share))
 
     def score(label: Column) -> Column:
-        own = F.filter(ballots, lambda x: x["label"] == label)
-        return F.struct((own[0]["prior"] + F.aggregate(own, F.lit(0.0), lambda a, x: a + x["weight"])).alias("score"), label.alias("label"))
+        own = [F.try_element_at(F.col(c), label) for c in votes]
+        total = F.coalesce(*[v["prior"] for v in own], share)
+        for v in own:
+            total += F.coalesce(v["weight"], F.lit(0.0))
+        return F.struct(total.alias("score"), label.alias("label"))
 
-    return F.array_max(F.transform(F.array_distinct(F.transform(ballots, lambda x: x["label"])), score))["label"]
+    return F.array_max(F.transform(named, score))["label"]
 
 
 def with_categories(model: CategoryModel, invoices: DataFrame, choices: dict[str, str]) -> DataFrame:
