@@ -233,11 +233,11 @@ class DelayProfile:
     prediction. Every step is a grouped aggregate and a join. Each effect
     table (one row per attribute value) is written to the shared
     checkpoint folder and counted; within the broadcast limit it is
-    broadcast, so invoices are never shuffled by vendor or cost center and
-    a dominant vendor does not land in one task.
+    broadcast, and above it a vendor's invoices are spread over parts, so
+    a dominant vendor never lands in one task.
     """
 
-    def __init__(self, mean: float, effects: dict[str, DataFrame]):
+    def __init__(self, mean: float, effects: dict[str, tuple[DataFrame, int]]):
         self.mean = mean
         self.effects = effects
 
@@ -253,9 +253,8 @@ class DelayProfile:
             effect = resid.groupBy(factor).agg(
                 (F.sum("_r") / (F.count(F.lit(1)) + F.lit(strength))).alias(f"_e_{factor}")
             ).filter(F.col(factor).isNotNull()).checkpoint(eager=True)
-            effect = maybe_broadcast(effect, effect.count())
-            effects[factor] = effect
-            resid = resid.join(effect, factor, "left").withColumn(
+            effects[factor] = effect, effect.count()
+            resid = join_per_key(resid, effect, factor, resid.columns, effects[factor][1], how="left").withColumn(
                 "_r", F.col("_r") - F.coalesce(F.col(f"_e_{factor}"), F.lit(0.0))
             ).drop(f"_e_{factor}")
         return cls(mean, effects)
@@ -263,8 +262,8 @@ class DelayProfile:
     def predict(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         out = df
         total = F.lit(self.mean)
-        for factor, effect in self.effects.items():
-            out = out.join(effect, factor, "left")
+        for factor, (effect, values) in self.effects.items():
+            out = join_per_key(out, effect, factor, df.columns, values, how="left")
             total = total + F.coalesce(F.col(f"_e_{factor}"), F.lit(0.0))
         return out.withColumn(output, total).drop(*[f"_e_{f}" for f in self.effects])
 

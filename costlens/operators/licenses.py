@@ -34,35 +34,24 @@ def shelfware(t: Tables, *more: str) -> DataFrame:
     )
 
 
-def overlapping_licenses(t: Tables, spread: int = 16) -> DataFrame:
+def overlapping_licenses(t: Tables, block: int = 2000) -> DataFrame:
     """Every pair of active licenses in one category bought from different vendors.
 
-    The result is quadratic in a category's size by definition. To keep a
-    large category from landing in one task, the left side is spread over
-    ``spread`` buckets by license id and the right side is replicated into
-    each bucket; every pair is still produced exactly once.
+    The result is quadratic in a category's size by definition. A category is therefore cut into blocks of
+    about ``block`` licenses, and each pair of blocks is a piece of work of its own, so a large category has
+    as many tasks as it needs; every pair of licenses is produced exactly once.
     """
-    lic = (
-        _active_licenses(t)
-        .filter(F.col("category").isNotNull())
-        .join(t.vendors("vendor_name"), "vendor_id")
-        .select("license_id", "vendor_id", "category", "product_name", "vendor_name",
-                "annual_cost")
-    )
-    left = lic.select(
-        *[F.col(c).alias(f"{c}_a") for c in lic.columns],
-        F.pmod(F.xxhash64("license_id"), F.lit(spread)).alias("bucket"),
-    )
-    right = lic.select(
-        *[F.col(c).alias(f"{c}_b") for c in lic.columns],
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))).alias("bucket"),
-    )
+    active = _active_licenses(t).filter(F.col("category").isNotNull())
+    blocks = t.small(active.groupBy("category").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")), "software_licenses")
+    lic = active.join(t.vendors("vendor_name"), "vendor_id").join(blocks, "category").select(
+        "license_id", "vendor_id", "category", "product_name", "vendor_name", "annual_cost",
+        F.pmod(F.xxhash64("license_id"), F.col("blocks")).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    left, right = (lic.select(*[F.col(c).alias(f"{c}_{side}") for c in lic.columns]) for side in "ab")
     pairs = left.join(
         right,
-        (left.category_a == right.category_b)
-        & (left.bucket == right.bucket)
-        & (left.license_id_a < right.license_id_b)
-        & (left.vendor_id_a != right.vendor_id_b),
+        (left.category_a == right.category_b) & (left.own_a == right.other_b) & (left.other_a == right.own_b)
+        & (left.license_id_a < right.license_id_b) & (left.vendor_id_a != right.vendor_id_b),
     )
     return pairs.select(
         "license_id_a", F.col("product_name_a").alias("product_a"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from costlens import schemas
 from costlens.sources.tables import Tables, table_location
 
-#: Key of the member, in every dimension, for fact rows whose own value is missing or matches none.
+#: Key of the member, in every dimension, for fact rows whose own value is missing or matches none. A dimension
+#: with negative ids uses the next key below them.
 UNKNOWN_KEY = -1
 CALENDAR = "calendar"
 #: Fact table -> its columns that lead to a dimension.
@@ -27,8 +28,13 @@ def _date_key(col: str):
     return F.coalesce(F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col), F.lit(UNKNOWN_KEY)).cast("long")
 
 
-def _with_unknown(members: DataFrame) -> DataFrame:
-    unknown = members.sparkSession.range(1).select(F.lit(UNKNOWN_KEY).cast("long").alias("member_key"))
+def _unknown_key(members: DataFrame, key: str) -> int:
+    lowest = members.agg(F.min(key)).first()[0]
+    return min(UNKNOWN_KEY, (lowest or 0) - 1)
+
+
+def _with_unknown(members: DataFrame, key: int = UNKNOWN_KEY) -> DataFrame:
+    unknown = members.sparkSession.range(1).select(F.lit(key).cast("long").alias("member_key"))
     return members.unionByName(unknown, allowMissingColumns=True)
 
 
@@ -53,10 +59,13 @@ def dashboard_model(t: Tables, target: str) -> DataFrame:
     """
     facts = {"invoices": t.invoices_once(*schemas.INVOICES.fieldNames()),
              "license_usage_log": t.usage_once(*schemas.LICENSE_USAGE_LOG.fieldNames())}
+    unknown = {CALENDAR: UNKNOWN_KEY}
     for name in schemas.STORED_TABLES:
         if name not in FACTS:
-            members = t.table(name).filter(F.col(schemas.key_column(name)).isNotNull())
-            _with_unknown(members.withColumn("member_key", F.col(schemas.key_column(name)))).write.parquet(table_location(target, name))
+            key = schemas.key_column(name)
+            members = t.table(name).filter(F.col(key).isNotNull())
+            unknown[name] = _unknown_key(members, key)
+            _with_unknown(members.withColumn("member_key", F.col(key)), unknown[name]).write.parquet(table_location(target, name))
     found = []
     for fact, columns in FACTS.items():
         rows = facts[fact]
@@ -66,12 +75,12 @@ def dashboard_model(t: Tables, target: str) -> DataFrame:
                 rows = rows.withColumn(key, _date_key(column))
                 continue
             ids = t.small(t.table(dimension).select(F.col(schemas.key_column(dimension)).alias(key)), dimension)
-            rows = rows.join(ids, rows[column] == ids[key], "left").withColumn(key, F.coalesce(key, F.lit(UNKNOWN_KEY).cast("long")))
+            rows = rows.join(ids, rows[column] == ids[key], "left").withColumn(key, F.coalesce(key, F.lit(unknown[dimension]).cast("long")))
         rows.write.parquet(table_location(target, fact))
         facts[fact] = t.spark.read.schema(rows.schema).parquet(table_location(target, fact))
         lines = [
             F.struct(F.lit(fact).alias("fact_table"), F.lit(column).alias("fact_column"), F.lit(dimension).alias("dimension_table"),
-                     F.count(F.lit(1)).alias("fact_rows"), F.count_if(F.col(f"{column}_key") == UNKNOWN_KEY).alias("unknown_rows"))
+                     F.count(F.lit(1)).alias("fact_rows"), F.count_if(F.col(f"{column}_key") == unknown[dimension]).alias("unknown_rows"))
             for column, dimension in columns.items()
         ]
         found.append(facts[fact].agg(F.array(*lines).alias("lines")).select(F.inline("lines")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costlens import schemas
 from costlens.functions.joins import maybe_broadcast
-from costlens.plans.maintenance import append_new
+from costlens.plans.batch_log import append_batches
 from costlens.sources.tables import table_location
 
 UNKNOWN = "UNKNOWN_COST_CENTER"
@@ -71,28 +71,22 @@ def ingest_invoices(feed: DataFrame, cost_centers: DataFrame, target: str,
     ``fail``: batches are taken in batch_id order; the batches before the
     first one with a rejected row are appended whole, nothing of that batch
     or later ones is written, and :class:`InvoiceRejectedError` names the
-    reason. Rows that a table holds already are not added again, so a job may be repeated.
-    Returns the per-batch outcome.
+    reason. Batches added by an earlier run are not added again (see :mod:`costlens.plans.batch_log`), so a job
+    may be repeated. Returns the per-batch outcome.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
     verdicts = validate_invoices(feed, cost_centers, centers_rows)
-    accepted = verdicts.filter(F.col("reject_reason").isNull())
-    if on_error == "fail":
-        first_bad = (
-            verdicts.filter(F.col("reject_reason").isNotNull())
-            .groupBy("batch_id").agg(F.min("reject_reason").alias("reason"))
-            .orderBy("batch_id").limit(1).collect()
-        )
-        if first_bad:
-            bad_batch, reason = first_bad[0]["batch_id"], first_bad[0]["reason"]
-            append_new(accepted.filter(F.col("batch_id") < bad_batch).select(*INVOICE_COLUMNS),
-                       table_location(target, "invoices"))
-            raise InvoiceRejectedError(
-                f"batch {bad_batch} rejected: {reason}; earlier batches were written")
-        append_new(accepted.select(*INVOICE_COLUMNS), table_location(target, "invoices"))
+    accepted, rejected = verdicts.filter("reject_reason is null"), verdicts.filter("reject_reason is not null")
+    invoices, log = table_location(target, "invoices"), f"{target}/invoice_batches"
+    if on_error == "quarantine":
+        append_batches({invoices: (accepted, INVOICE_COLUMNS),
+                        table_location(target, "invoice_quarantine"): (rejected, verdicts.columns)}, log)
         return batch_outcomes(verdicts)
-    append_new(accepted.select(*INVOICE_COLUMNS), table_location(target, "invoices"))
-    append_new(verdicts.filter(F.col("reject_reason").isNotNull()),
-               table_location(target, "invoice_quarantine"))
+    bad = rejected.groupBy("batch_id").agg(F.min("reject_reason").alias("reason")).orderBy("batch_id").first()
+    if bad:
+        accepted = accepted.filter(F.col("batch_id") < bad["batch_id"])
+    append_batches({invoices: (accepted, INVOICE_COLUMNS)}, log)
+    if bad:
+        raise InvoiceRejectedError(f"batch {bad['batch_id']} rejected: {bad['reason']}; earlier batches were written")
     return batch_outcomes(verdicts)

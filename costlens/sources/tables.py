@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -71,33 +72,43 @@ def _facts(spark: SparkSession, location: str) -> dict[str, object]:
 
 
 def _column_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The column names in the footer of each listed Parquet file."""
+    """The column names in the footer of each listed Parquet file; the path alone where Arrow can't open the store."""
     for batch in batches:
-        names = []
+        names, unread = [], []
         for path in batch.column(0).to_pylist():
             try:
                 system, inner = FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
-            except pa.ArrowInvalid:  # a store that only Spark can read
+            except (pa.ArrowInvalid, OSError):  # a store that only Spark can read
+                names.append(None)
+                unread.append(path)
                 continue
             with system.open_input_file(unquote(inner)) as file:
                 names.append(sorted(pq.read_schema(file).names))
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.list_(pa.string()))], ["names"])
+                unread.append(None)
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.list_(pa.string())), pa.array(unread, pa.string())], ["names", "path"])
 
 
 def verify_files(spark: SparkSession, location: str, declared: T.StructType) -> None:
     """Check every file of a dataset against ``declared``, in tasks.
 
     Spark merges the footers, which finds other types and columns too many. A
-    column that only some files lack needs a look at each file's own names.
+    column that only some files lack needs a look at each file's own names. Where
+    only Spark can open the files, it reads the footers one file at a time, several at once.
     """
     folder = files.is_folder(spark, location)
     merged = spark.read.option("mergeSchema", folder).parquet(location).schema
     verify_schema(merged, declared, location)
     if folder:
         parts = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(location).select("path")
-        for row in parts.mapInArrow(_column_names, "names array<string>").distinct().collect():
-            found = T.StructType([f for f in merged.fields if f.name in row["names"]])
-            verify_schema(found, declared, f"a file of {location}")
+        seen = parts.mapInArrow(_column_names, "names array<string>, path string").distinct().collect()
+        for row in seen:
+            if row["names"] is not None:
+                found = T.StructType([f for f in merged.fields if f.name in row["names"]])
+                verify_schema(found, declared, f"a file of {location}")
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            unread = [row["path"] for row in seen if row["path"]]
+            for path, found in zip(unread, pool.map(lambda path: spark.read.parquet(path).schema, unread)):
+                verify_schema(found, declared, path)
 
 
 def read_table(spark: SparkSession, root: str, name: str, verify: bool = True) -> DataFrame:

@@ -151,7 +151,7 @@ def test_overlapping_pairs_once_per_pair(spark):
             for i, v in [(1, 1), (2, 1), (3, 2)]
         ] + [{"license_id": 4, "vendor_id": 2, "cost_center_id": 1, "is_active": 1, "category": None}],
     )
-    pairs = {(r["license_id_a"], r["license_id_b"]) for r in licenses.overlapping_licenses(t, spread=3).collect()}
+    pairs = {(r["license_id_a"], r["license_id_b"]) for r in licenses.overlapping_licenses(t, block=2).collect()}
     assert pairs == {(1, 3), (2, 3)}
 
 

@@ -69,6 +69,12 @@ def test_every_fact_row_finds_one_member_in_each_dimension(spark, sf0001, scratc
             assert rows.join(members, rows[f"{column}_key"] == members["member_key"]).count() == rows.count(), column
 
 
+def test_a_real_id_of_minus_one_is_not_taken_for_unknown(spark, scratch):
+    t = tables(spark, vendor_accounts=[{"vendor_id": -1}, {"vendor_id": 2}], invoices=[{"invoice_id": k, "vendor_id": v} for k, v in enumerate((-1, 2, 3, None))])
+    found = {r["fact_column"]: (r["fact_rows"], r["unknown_rows"]) for r in dashboard.dashboard_model(t, f"{scratch}/model").collect()}
+    assert found["vendor_id"] == (4, 2) and found["contract_id"] == (4, 4)
+
+
 def test_accounts_without_a_name_stand_alone_and_unknown_ids_stay(spark, scratch):
     names = [(1, "Acme  Ltd"), (2, " acme ltd"), (3, None), (4, "  ")]
     t = tables(spark, vendor_accounts=[{"vendor_id": i, "vendor_name": n} for i, n in names],

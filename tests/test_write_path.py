@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlens import schemas
+from costlens.plans.batch_log import append_batches
 from costlens.plans import governance, maintenance
 from costlens.sources import csv as csv_exchange
 from costlens.sources.tables import SchemaMismatchError, open_tables, read_table
@@ -165,6 +166,37 @@ def test_ingest_fail_mode_is_all_or_nothing_per_batch(spark, scratch):
     assert read_table(spark, other, "invoices").count() == 3
 
 
+def test_an_invoice_delivered_unchanged_again_is_added_once_more_and_a_repeated_run_adds_nothing(spark, scratch):
+    centers = frame(spark, "cost_centers", [{"cost_center_id": 1, "is_active": 1}])
+    row = {"invoice_id": 1, "received_at": TS, "cost_center_id": 1}
+    for batches, stored in ([1], 1), ([1, 2], 2), ([1, 2], 2), ([1, 2, None], 3), ([1, 2, None], 3):
+        feed = frame(spark, "invoice_feed", [{**row, "batch_id": b} for b in batches])
+        governance.ingest_invoices(feed, centers, scratch)
+        assert read_table(spark, scratch, "invoices").count() == stored
+
+
+def test_an_interrupted_run_is_completed_by_the_next(spark, scratch):
+    rows = spark.createDataFrame([(b, k % 2) for b in (1, 2) for k in range(4)], "batch_id long, x int")
+    fails = rows.withColumn("x", F.raise_error(F.lit("lost")).cast("int"))
+    append_batches({f"{scratch}/a": (rows.filter("batch_id = 1"), ["x"])}, f"{scratch}/log")
+    with pytest.raises(Exception, match="lost"):
+        append_batches({f"{scratch}/a": (rows, ["x"]), f"{scratch}/b": (fails, ["x"])}, f"{scratch}/log")
+    assert spark.read.parquet(f"{scratch}/a").count() == 8
+    for _ in range(2):
+        append_batches({f"{scratch}/a": (rows, ["x"]), f"{scratch}/b": (rows, ["x"])}, f"{scratch}/log")
+        assert (spark.read.parquet(f"{scratch}/a").count(), spark.read.parquet(f"{scratch}/b").count()) == (8, 4)
+
+
+def test_a_part_without_a_column_fails_in_a_store_that_only_spark_reads(spark, scratch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.parts.link./in", f"file://{scratch}")
+    good = frame(spark, "cost_centers", [{"cost_center_id": 1}])
+    good.write.parquet(f"{scratch}/cost_centers.parquet")
+    assert read_table(spark, "viewfs://parts/in", "cost_centers").count() == 1
+    good.drop("is_active").write.mode("append").parquet(f"{scratch}/cost_centers.parquet")
+    with pytest.raises(SchemaMismatchError, match="is_active"):
+        read_table(spark, "viewfs://parts/in", "cost_centers")
+
+
 def test_warehouse_build_accounts_for_every_row_and_reruns_identically(spark, sf0001, scratch):
     t = open_tables(spark, sf0001)
     counts = {r["table_name"]: r for r in maintenance.warehouse_build(t, scratch).collect()}
