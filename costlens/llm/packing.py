@@ -26,6 +26,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,12 @@ STRETCH_TOKENS = 1 << 19
 _REMEMBERED_WORDS = 600_000
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places from each start on, as many as its size, one span after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class _Letters(dict):
     """Maps each letter to the characters that stand for its lower-case form's bytes in the vocabulary."""
 
@@ -67,20 +74,27 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model.tokenize
         self.letters = _Letters()
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.closes: dict[str, tuple[int, ...]] = {}
         self.parts: dict[str, tuple[int, ...]] = {}
-        self.ids, self.bounds = np.empty(0, np.int64), np.zeros(1, np.int64)
+        self.places: dict[bytes, int] = {}
+        self.ids, self.bounds, self.uses = np.empty(0, np.int64), np.zeros(1, np.int64), np.empty(0, np.int64)
+
+    def forget_rare(self) -> None:
+        """Drop the rarer half of the words. The others count for less from now on, so that new words can take their place."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: len(self.uses) // 2])
+        words, sizes = np.array(list(self.places), object)[kept], np.diff(self.bounds)[kept]
+        self.ids = self.ids[_spans(self.bounds[kept], sizes)]
+        self.places = dict(zip(words.tolist(), range(len(words)), strict=True))
+        self.bounds, self.uses = np.concatenate([[0], np.cumsum(sizes)]), self.uses[kept] // 2
+        self.parts = {}
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _stem(self, stem: str) -> tuple[int, ...]:
-        if (ids := self.parts.get(stem)) is None:
-            letters = stem.lower() if stem.isascii() else stem.translate(self.letters)
-            ids = self.parts[stem] = tuple([t.id for t in self.merges(letters)])
+        letters = stem.lower() if stem.isascii() else stem.translate(self.letters)
+        if (ids := self.parts.get(letters)) is None:
+            ids = self.parts[letters] = tuple([t.id for t in self.merges(letters)])
         return ids
 
     def _word(self, word: bytes) -> Sequence[int]:
@@ -96,9 +110,9 @@ class WordTokenizer:
         if stem is text:
             return self._stem(stem)
         close = text[len(stem) :]
-        if close not in self.parts:
-            self.parts[close] = tuple(self._whole(close))
-        return self._stem(stem) + self.parts[close]
+        if close not in self.closes:
+            self.closes[close] = tuple(self._whole(close))
+        return self._stem(stem) + self.closes[close]
 
     def _learn(self, words: list[bytes]) -> None:
         found = list(map(self._word, words))
@@ -106,22 +120,22 @@ class WordTokenizer:
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum()))])
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by END_OF_DOCUMENT, and how many each text has."""
-        texts = textbytes.flat(column)
-        raw, bounds = texts.data.tobytes(), texts.bounds.tolist()
-        words = [raw[a:b].split() for a, b in zip(bounds, bounds[1:], strict=False)]
+        words = pc.ascii_split_whitespace(pc.fill_null(column, ""))
+        coded = words.values.dictionary_encode()
+        distinct, code = coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy()
         if len(self.places) > _REMEMBERED_WORDS:
-            self.forget()
-        flat = list(chain.from_iterable(words))
-        if new := set(flat).difference(self.places):
-            self._learn(list(new))
-        at = np.fromiter(map(self.places.__getitem__, flat), np.int64, len(flat))
-        starts, sizes = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        of_words = np.concatenate([[0], ends])[np.cumsum([0, *map(len, words)])]
+            self.forget_rare()
+        if new := [w for w in distinct if w not in self.places]:
+            self._learn(new)
+        place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
+        self.uses[place] += np.bincount(code, minlength=len(place))
+        sizes = np.diff(self.bounds)[place][code]
+        ids = self.ids[_spans(self.bounds[place][code], sizes)]
+        of_words = np.concatenate([[0], np.cumsum(sizes)])[words.offsets.to_numpy()]
         return np.insert(ids, of_words[1:], END_OF_DOCUMENT), np.diff(of_words) + 1
 
 

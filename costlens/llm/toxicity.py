@@ -16,6 +16,7 @@ without any other, every score is 0. Equal texts get equal scores.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from costlens.llm import textbytes
 from costlens.llm.folds import held_out
 from costlens.llm.language import LanguageModel, fit_language_model, score_texts
+from costlens.plans.workspace import new_run_dir
 
 TOXIC_FROM = 0.7
 BUCKET_BITS = 16
@@ -183,11 +185,7 @@ def _calibrated(model: ToxicityModel, logits: np.ndarray, languages: np.ndarray,
     return model._replace(thresholds=thresholds)
 
 
-def fit_toxicity_model(sample: DataFrame, languages: LanguageModel, rounds: int = 6) -> ToxicityModel | None:
-    """Train on ``sample`` (columns text and toxic, bounded by the caller); None if one class is absent."""
-    rows = sample.select("text", F.col("toxic").cast("boolean").alias("toxic")).where(F.col("toxic").isNotNull()).toArrow()
-    text = pa.chunked_array(rows["text"]).combine_chunks() if rows.num_rows else pa.array([], pa.string())
-    toxic = rows["toxic"].to_numpy().astype(float)
+def _fitted(text: pa.Array, toxic: np.ndarray, languages: LanguageModel, rounds: int) -> ToxicityModel | None:
     order = np.argsort(np.random.default_rng(7).random(len(toxic)))
     text, toxic = text.take(pa.array(order)), toxic[order]
     calibration = len(toxic) // 5
@@ -201,6 +199,25 @@ def fit_toxicity_model(sample: DataFrame, languages: LanguageModel, rounds: int
     return _calibrated(model, _logits(model, *_buckets(held)), language, toxic[:calibration])
 
 
+def fit_toxicity_model(sample: DataFrame, languages: LanguageModel, rounds: int = 6) -> ToxicityModel | None:
+    """Train on ``sample`` (columns text and toxic, bounded by the caller); None if one class is absent.
+
+    One task trains and returns only the weights, so no text reaches the driver. The texts come in a fixed order, and
+    a repeated task learns the same weights.
+    """
+    schema = pa.schema([("text", pa.string()), ("toxic", pa.float64())])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches([b.cast(schema) for b in batches], schema)
+        if len(rows):
+            model = _fitted(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), languages, rounds)
+            yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+    rows = sample.where(F.col("toxic").isNotNull()).select("text", F.col("toxic").cast("boolean").cast("double").alias("toxic"))
+    learned = rows.repartition(1).sortWithinPartitions(F.xxhash64("text"), "toxic").mapInArrow(train, "model binary").collect()
+    return pickle.loads(learned[0]["model"]) if learned else None
+
+
 def toxicity_scorer(spark: SparkSession, model: ToxicityModel | None) -> Callable[[Column], Column]:
     """A function from a text column to a score from 0 to 1."""
     if model is None:
@@ -220,16 +237,20 @@ def toxicity_scorer(spark: SparkSession, model: ToxicityModel | None) -> Callabl
     return lambda column: score(column)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int = 200_000) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int = 200_000, total_bytes: int = 1 << 25) -> DataFrame:
     """Text and toxic flag of about ``max_texts`` random labelled documents of up to ``max_bytes``.
 
-    Both bounds keep the training set small enough for one machine.
+    If they hold more than ``total_bytes``, fewer are taken. The bounds keep the training set small enough for one task.
     """
     labels = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     share = min(1.0, max_texts / max(1, labels.count()))
     chosen = labels.sample(share, seed=12) if share < 1 else labels
     short = documents.select("doc_id", "text").where(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes)
-    return short.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    folder = new_run_dir(documents.sparkSession, "toxicity-sample")
+    short.join(F.broadcast(chosen), "doc_id").select("text", "toxic").write.parquet(folder)
+    sample = documents.sparkSession.read.parquet(folder)
+    held = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return sample.sample(total_bytes / held, seed=13) if held > total_bytes else sample
 
 
 def fit_from_tables(spark: SparkSession, tables: str, max_texts: int = 8_000) -> ToxicityModel | None:
