@@ -10,8 +10,8 @@ The benchmark is kept on the executors as sorted arrays, in blocks of bounded si
 documents are scanned where they lie and never shuffled.
 
 Defined results for odd input: null texts and texts without words have no windows and no hits.
-An item shorter than a window is one window. Items without an id are ignored; rows that repeat an
-item's id count as one item. Repeated documents get equal results.
+An item shorter than a window is one window. Items without an id are found like all others and reported as one item
+without a name. Rows that repeat an item's id count as one item. Repeated documents get equal results.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class Windows(NamedTuple):
     """A block of items. Window w is ``words[starts[w]:starts[w] + lengths[w]]`` and belongs to
     item ``owners[w]``; ``offsets[w]`` is the place of the shingle to look for, ``anchors`` (sorted)."""
 
-    items: list[str]
+    items: list[str | None]
     words: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
@@ -66,13 +66,13 @@ def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str =
 
     A benchmark without words is one empty block.
     """
-    items = benchmark.where(F.col(item_id).isNotNull()).select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
     hashed = items.mapInArrow(_hash_items, "item string, words binary").where(F.length("words") > 0)
     total = hashed.agg(F.sum(F.length("words")) / 8).first()[0] or 0
     blocks = int(total // BLOCK_WORDS) + 1
     for block in range(blocks):
         rows = hashed.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
-        names = sorted({r.item for r in rows})
+        names = sorted({r.item for r in rows}, key=lambda name: (name is None, name))
         place = {name: k for k, name in enumerate(names)}
         words = [np.frombuffer(r.words, np.uint64) for r in rows]
         sizes = np.array([len(w) for w in words], np.int64)
@@ -228,7 +228,7 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", i
 
 
 def is_leaked(leaks: str = "leaks") -> Column:
-    return F.exists(leaks, lambda block: F.size(block["items"]) > 0)
+    return F.exists(leaks, lambda block: F.size(block["spans"]) > 0)
 
 
 #: Words in at least one span, where the spans of several blocks may overlap.
@@ -247,7 +247,7 @@ def document_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """How much of every document occurs in benchmark items, and in which."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     found = with_leaks(documents, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    items = found.select("doc_id", "leaks", F.array_sort(F.flatten("leaks.items")).alias("items"))
+    items = found.select("doc_id", "leaks", F.array_sort(F.array_compact(F.flatten("leaks.items"))).alias("items"))
     return items.select(
         "doc_id",
         F.col("leaks")[0]["n_words"].alias("n_words"),

@@ -70,6 +70,7 @@ def quantised(rows: DataFrame, dimensions: list[str]) -> list[Column]:
 def hilbert_shards(rows: DataFrame, dimensions: list[str], ties: list[str], shards: int) -> DataFrame:
     """``rows`` with ``shard`` and ``slot``, the place in the shard. Rows per shard differ by one at most.
 
+    Columns of ``rows`` with these names are replaced.
     ``rows`` should be narrow: all of it is sorted and written to the shared checkpoint folder.
     """
     cells = list(product(range(_CELLS), repeat=len(dimensions)))
@@ -93,7 +94,7 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], ties: list[str], shar
     ranked = stored.join(F.broadcast(parts), "_part").withColumn("_rank", rank)
     ranked = ranked.withColumn("shard", F.expr(f"int(_rank * {shards} div _total)"))
     first = F.expr(f"(shard * _total + {shards - 1}) div {shards}")
-    return ranked.withColumn("slot", F.col("_rank") - first).select(*rows.columns, "shard", "slot")
+    return ranked.withColumn("slot", F.col("_rank") - first).select(*[c for c in rows.columns if c.lower() not in ("shard", "slot")], "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables: str, shards: int = 24) -> DataFrame:

@@ -1,5 +1,9 @@
+import hashlib
 import re
 
+import pytest
+
+from costlens.llm import decontamination
 from costlens.llm.decontamination import is_leaked, with_leaks
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_text
 
@@ -19,13 +23,13 @@ def expected(text, items):
             for at in range(len(own) - len(window) + 1):
                 if own[at : at + len(window)] == window:
                     hit.update(range(at, at + len(window)))
-                    names.add(str(name))
+                    names.add(name if name is None else str(name))
     return len(own), len(hit), names
 
 
 def test_leaks_equal_brute_force(spark):
     long, other = made_up_text(1, 40), made_up_text(2, 25)
-    items = [(1, long), (1, long), (2, other.upper()), (3, "Four words, no more!"), (4, "solo"), (5, None), (6, " "), (None, long)]
+    items = [(1, long), (1, long), (2, other.upper()), (3, "Four words, no more!"), (4, "solo"), (5, None), (6, " "), (None, long), (None, "nobody named this item")]
     inside = " ".join(long.split()[7:19])
     texts = [
         *(t for t in ODD_TEXTS if t is None or len(t) < 1000),
@@ -35,16 +39,31 @@ def test_leaks_equal_brute_force(spark):
         " ".join(long.split()[:9]),
         "no more four words no more",
         made_up_text(9),
+        "It seems nobody named this item, or did they?",
     ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = with_leaks(documents(spark, texts), benchmark, into="found").select("doc_id", "found", is_leaked("found").alias("leaked"))
     for row in found.collect():
-        n_words, n_hit, names = expected(texts[row.doc_id], items[:-1])
+        n_words, n_hit, names = expected(texts[row.doc_id], items)
         (block,) = row.found
         assert (block.n_words, sum(s.length for s in block.spans), set(block["items"])) == (n_words, n_hit, names)
         assert row.leaked == bool(n_hit)
 
 
+@pytest.mark.parametrize("block_words", [1_000_000, 30])
+def test_report_equals_brute_force_with_any_number_of_blocks(spark, scratch, monkeypatch, block_words):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+    items = [(k, made_up_text(k, 24)) for k in range(12)] + [(None, made_up_text(50, 14))]
+    texts = [None, "", made_up_text(3, 24), made_up_text(50, 12), f"{made_up_text(4, 11)} {made_up_text(5, 22)} {made_up_text(11, 24)}", made_up_text(99)]
+    documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for row in decontamination.document_leaks(spark, scratch).collect():
+        n_words, n_hit, names = expected(texts[row.doc_id], items)
+        names = sorted(names - {None})
+        digest = hashlib.sha256(",".join(names).encode()).hexdigest()
+        assert tuple(row) == (row.doc_id, n_words, n_hit, len(names), digest, n_hit > 0)
+
+
 def test_no_benchmark_and_no_documents(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert with_leaks(documents(spark, ["some text"]), nothing, into="found").where(is_leaked("found")).count() == 0

@@ -1,6 +1,8 @@
 """Operators made of Spark expressions: chats, quality rules, licences and shards."""
 
+import hashlib
 import re
+import time
 from collections import Counter
 from importlib.resources import files
 from itertools import pairwise, product
@@ -20,11 +22,28 @@ def test_chats_read_back(spark):
     df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
     read = {r.conv_id: [(t.role, t.text) for t in r.turns] for r in format_conversations(df).select("conv_id", read_turns().alias("turns")).collect()}
     assert read == {1: [(r, t or "") for _, _, r, t in turns[:14]], 2: [("", ""), ("user", "x"), ("user", "x")], None: [("assistant", "y")]}
-    learned = {r.conv_id: r.loss_chars for r in conversation_digests(df).collect()}
-    assert learned == {1: sum(len(t or "") for _, _, r, t in turns[:14] if r == "assistant"), 2: 0, None: 1}
+    learned = {1: "".join(t or "" for _, _, r, t in turns[:14] if r == "assistant"), 2: "", None: "y"}
+    for row in conversation_digests(df).collect():
+        whole = "".join(f"{r}\n{t}\n" for r, t in read[row.conv_id])
+        expected = [hashlib.sha256(x.encode()).hexdigest() for x in (whole, learned[row.conv_id])]
+        assert (row.n_turns, row.loss_chars) == (len(read[row.conv_id]), len(learned[row.conv_id]))
+        assert [row.turns_sha256, row.loss_sha256] == expected
     assert format_conversations(df.limit(0)).count() == 0
 
 
+def test_the_loss_mask_spans_messages_only(spark):
+    df = spark.createDataFrame([(1, 0, "user", "é"), (1, 1, "assistant", "a<b"), (1, 2, "assistant", "é!")], "conv_id long, turn int, role string, text string")
+    row = format_conversations(df).first()
+    assert [row.formatted.encode()[s.start : s.start + s.length].decode() for s in row.loss_mask] == ["a\\lb", "é!"]
+
+
+def test_very_long_conversations_take_seconds(spark):
+    turns = spark.range(100_000).selectExpr("1L as conv_id", "id as turn", "if(id % 3 = 0, 'user', 'assistant') as role", "concat('message ', id) as text")
+    began = time.monotonic()
+    assert conversation_digests(turns).first().n_turns == 100_000
+    assert time.monotonic() - began < 30
+
+
 def test_quality_measures_equal_brute_force(spark):
     texts = [*ODD_TEXTS, "a b c d e x a b c d e", "a b c d e f a b c d e f g", "x # y\n x # y\nx # y\n \n\n" * 3, made_up_text(1)]
     for r in measure_texts(documents(spark, texts)).collect():
