@@ -8,7 +8,7 @@ stage before it kept; all but the last return them with their columns unchanged.
 stages the documents are written to the shared checkpoint folder, so a lost executor costs one
 stage at most.
 
-- language: documents in no known language (no text, or no letter in it) go.
+- language: documents in no language (no text, or no letter in it) go.
 - toxicity: documents that the classifier takes for toxic go.
 - near_duplicates: of documents that share 80 % of their runs of five words, one stays. Only the
   texts count: rows may repeat an id or have none.
@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.functions.common import unused_name
 from costlens.llm.decontamination import is_leaked, with_leaks
 from costlens.llm.language import UNKNOWN, fit_language_model, language_scorer
 from costlens.llm.near_duplicates import near_duplicates
@@ -48,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     rows, key = docs, "doc_id"
     if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
-        folder, key = new_run_dir(spark, "numbered"), "_row"
+        folder, key = new_run_dir(spark, "numbered"), unused_name("row", docs.columns)
         docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
         rows = spark.read.parquet(folder)
     dropped = near_duplicates(rows, key).where("doc_id <> component_id").select(F.col("doc_id").alias(key))
@@ -56,8 +57,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = with_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), into="_leaks")
-    return found.where(~is_leaked("_leaks")).select(docs.columns)
+    leaks = unused_name("leaks", docs.columns)
+    found = with_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), into=leaks)
+    return found.where(~is_leaked(leaks)).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

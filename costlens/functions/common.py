@@ -76,3 +76,11 @@ def utc_date(ts: str | Column) -> Column:
 def month_start(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(c, "month")
+
+
+def unused_name(wanted: str, columns: list[str]) -> str:
+    """``wanted``, with underscores added until none of ``columns`` has that name in any letter case."""
+    taken = {c.lower() for c in columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
