@@ -43,6 +43,17 @@ ORDER: dict[str, list[tuple[str, bool]]] = {
     "contract_renewal_calendar": [("month_start", False)],
     "vendor_spend_trend": [("vendor_id", False), ("invoice_year", False)],
     "license_renewal_calendar": [("month_start", False)],
+    "contract_suggestions": [("invoice_id", False)],
+    "products_held_together": [("support", True), ("confidence", True), ("other_products", False), ("product", False)],
+    "misspelt_suppliers": [("group_id", False), ("vendor_id", False)],
+    "cloud_cost_shifts": [("month", True), ("cost_center_id", False)],
+    "cloud_commitment_sizing": [("commitment_pln", True), ("vendor_id", False)],
+    "device_retirement_curve": [("model", False), ("age_years", False)],
+    "next_year_commitments": [("budget_left", False), ("cost_center_id", False)],
+    "license_compliance": [("missing_annual_cost", True), ("vendor_id", False), ("product_name", False)],
+    "contract_billing_check": [("excess_pln", True), ("contract_id", False), ("contract_year", False)],
+    "invoice_version_log": [("change_date", False), ("invoice_id", False), ("copies_change", False)],
+    "stopped_deliveries": [("alert_at", True), ("vendor_id", False)],
     "license_cost_per_seat": [("cost_per_active_seat", True), ("license_id", False)],
 }
 
