@@ -140,9 +140,12 @@ def predict_invoice_category(t: Tables, target: str) -> DataFrame:
     """A category for every invoice that has none; what was measured goes to ``target``.
 
     ``target/category_accuracy`` tells how often each choice of clues was right on withheld examples. The
-    best of them makes the predictions, learned from all examples.
+    best of them makes the predictions, learned from all examples. Repeated invoices are removed once, into a narrow table that
+    all steps read.
     """
-    inv = t.invoices_once("vendor_id", "description", "category").withColumn("label", category_label()).drop("category")
+    stored = f"{new_run_dir(t.spark, 'category-invoices')}/invoices"
+    t.invoices_once("vendor_id", "description", "category").withColumn("label", category_label()).drop("category").write.parquet(stored)
+    inv = t.spark.read.parquet(stored)
     examples = inv.filter("label is not null")
     category_accuracy(examples).write.parquet(f"{target}/category_accuracy")
     measured = {r["choice"]: r["accuracy"] or 0.0 for r in t.spark.read.parquet(f"{target}/category_accuracy").collect()}
