@@ -1,13 +1,16 @@
 """Benchmark decontamination: find passages of benchmark items inside whole documents.
 
-Each item is cut into windows of consecutive words. A window can only occur in a text that
-holds all of its word shingles, so it is enough to look for one: its rarest, by the number of
-documents that hold it. Where a document has such a shingle, the shingle's place in the
-window says where the window would start; starts outside the document are dropped, and
-the rest is confirmed word by word.
+Each item is cut into windows of consecutive words, and windows are joined with the documents by their words:
 
-The benchmark is kept on the executors as sorted arrays, in blocks of bounded size;
-documents are scanned where they lie and never shuffled.
+1. The shingles (runs of three words) of all windows are counted in the documents. A window can
+   only occur in a text that holds all of its shingles, so it is enough to look for one: its rarest, the
+   window's anchor. Windows with a shingle that no document holds are dropped.
+2. The documents' occurrences of anchors are joined with the windows. The anchor's place in the window says
+   where the window would start; starts outside the document are dropped, and the rest is
+   confirmed word by word.
+
+Benchmark and documents stay in Spark tables. Only a bit map of fixed size is sent to all tasks; it
+keeps shingles that the other side can't hold out of the shuffle. Copies of a text are looked up once, by its digest.
 
 Defined results for odd input: null texts and texts without words have no windows and no hits.
 An item shorter than a window is one window. Items without an id are found like all others and reported as one item
@@ -21,31 +24,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from costlens.functions.common import unused_name
 from costlens.llm import textbytes
+from costlens.plans.workspace import new_run_dir
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
-#: Words of benchmark text in one block, about 100 MB on an executor.
-BLOCK_WORDS = 1_000_000
-_FILTER_BITS = 20
-LEAKS = "struct<n_words: long, spans: array<struct<start: long, length: long>>, items: array<string>>"
+#: The bit map has this power of two of bits, 8 MB, whatever the benchmark's size.
+FILTER_BITS = 26
+_BATCH_ROWS = 10_000
+
 
+class ShingleFilter(NamedTuple):
+    """A bit for each hash prefix that occurs, in 64-bit words, and the shingles' widths in words."""
 
-class Windows(NamedTuple):
-    """A block of items. Window w is ``words[starts[w]:starts[w] + lengths[w]]`` and belongs to
-    item ``owners[w]``; ``offsets[w]`` is the place of the shingle to look for, ``anchors`` (sorted)."""
+    bits: np.ndarray
+    widths: list[int]
 
-    items: list[str | None]
-    words: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    owners: np.ndarray
-    widths: np.ndarray
-    anchors: np.ndarray
-    offsets: np.ndarray
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes >> np.uint64(65 - (64 * len(self.bits)).bit_length())
+        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def _hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,187 +57,173 @@ def _hashed_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return textbytes.word_hashes(texts, words), words.bounds
 
 
-def _hash_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def benchmark_windows(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+    """Each distinct window: the hashes of its ``words``, eight bytes each, and the ``items`` that hold it."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, bounds = _hashed_words(batch.column(1))
+            sizes = np.diff(bounds)
+            counts = np.where(sizes > 0, np.maximum(1, sizes - window + 1), 0)
+            item = np.repeat(np.arange(len(sizes)), counts)
+            start = bounds[item] + np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts)
+            end = start + np.minimum(window, sizes[item])
+            for k in range(0, len(item), _BATCH_ROWS):
+                some = slice(k, k + _BATCH_ROWS)
+                words = [hashes[a:b].tobytes() for a, b in zip(start[some], end[some], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(item[some])), pa.array(words, pa.binary())], ["item", "words"])
+
+    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
+    windows = items.mapInArrow(cut, "item string, words binary")
+    return windows.groupBy("words").agg(F.collect_set(F.struct("item")).alias("items"))
+
+
+def _place_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every shingle of every window, with its width and its place in the window."""
     for batch in batches:
-        hashes, bounds = _hashed_words(batch.column(1))
-        words = [hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["item", "words"])
+        sizes = pc.binary_length(batch.column(0)).to_numpy() // 8
+        for size in np.unique(sizes).tolist():
+            own = batch.column(0).filter(pa.array(sizes == size))
+            width = min(SHINGLE_WORDS, size)
+            runs = textbytes.shingle_hashes(np.frombuffer(b"".join(own.to_pylist()), np.uint64), width)
+            places = size - width + 1
+            runs = np.append(runs, np.zeros(width - 1, np.uint64)).reshape(-1, size)[:, :places]
+            columns = [
+                own.take(pa.array(np.repeat(np.arange(len(own)), places))),
+                pa.array(np.tile(np.arange(places, dtype=np.int32), len(own))),
+                pa.array(np.full(runs.size, width, np.int32)),
+                pa.array(runs.ravel().view(np.int64)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["words", "offset", "width", "shingle"])
 
 
-def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW_WORDS) -> Iterator[Windows]:
-    """The benchmark's windows in blocks of about ``BLOCK_WORDS`` words, still without anchors.
+def shingle_filter(shingles: DataFrame) -> ShingleFilter:
+    """The bit map of the columns ``shingle`` and ``width``; at most one row for each of its words reaches the driver."""
+    place = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
+    marked = shingles.select(F.shiftright(place, 6).alias("at"), place.bitwiseAND(63).cast("int").alias("bit"), "width")
+    rows = marked.groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"), F.expr("bit_or(shiftleft(1, width))").alias("widths")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    seen = int(np.bitwise_or.reduce(rows["widths"].to_numpy())) if len(rows) else 0
+    return ShingleFilter(bits.view(np.uint64), [w for w in range(1, SHINGLE_WORDS + 1) if seen >> w & 1])
 
-    A benchmark without words is one empty block.
-    """
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("text"))
-    hashed = items.mapInArrow(_hash_items, "item string, words binary").where(F.length("words") > 0)
-    total = hashed.agg(F.sum(F.length("words")) / 8).first()[0] or 0
-    blocks = int(total // BLOCK_WORDS) + 1
-    for block in range(blocks):
-        rows = hashed.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
-        names = sorted({r.item for r in rows}, key=lambda name: (name is None, name))
-        place = {name: k for k, name in enumerate(names)}
-        words = [np.frombuffer(r.words, np.uint64) for r in rows]
-        sizes = np.array([len(w) for w in words], np.int64)
-        counts = np.maximum(1, sizes - window + 1)
-        first = np.cumsum(counts) - counts
-        starts = np.repeat(np.cumsum(sizes) - sizes - first, counts) + np.arange(counts.sum())
-        lengths = np.repeat(np.minimum(window, sizes), counts)
-        owners = np.repeat(np.array([place[r.item] for r in rows], np.int64), counts)
-        none = np.empty(0, np.uint64)
-        yield Windows(names, np.concatenate([none, *words]), starts, lengths, owners, np.minimum(lengths, SHINGLE_WORDS), none, none)
-
-
-def _shingles(windows: Windows) -> dict[int, np.ndarray]:
-    """Hashes of the runs of words by width, one for each place in ``windows.words``."""
-    return {int(w): textbytes.shingle_hashes(windows.words, int(w)) for w in np.unique(windows.widths)}
-
-
-def _find(hashes: np.ndarray, wanted: np.ndarray, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``hashes`` that are in the sorted array ``wanted``, and where they stand there."""
-    places = np.flatnonzero(likely[hashes >> np.uint64(64 - _FILTER_BITS)])
-    at = np.searchsorted(wanted, hashes[places])
-    same = wanted[np.minimum(at, len(wanted) - 1)] == hashes[places]
-    return places[same], at[same]
-
-
-def _likely(wanted: np.ndarray) -> np.ndarray:
-    out = np.zeros(1 << _FILTER_BITS, bool)
-    out[wanted >> np.uint64(64 - _FILTER_BITS)] = True
-    return out
-
-
-def rarest_first(documents: DataFrame, text: str, windows: Windows) -> Windows:
-    """Choose each window's anchor: its shingle that the fewest of all documents hold."""
-    if not len(windows.starts):
-        return windows
-    shingles = _shingles(windows)
-    wanted = {w: np.unique(s) for w, s in shingles.items()}
+
+def _found(wanted: ShingleFilter, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Text, place and hash of the shingles that ``wanted`` may hold, for each width."""
+    for width in wanted.widths:
+        runs = textbytes.shingle_hashes(hashes, width)
+        place = np.flatnonzero(wanted.may_hold(runs))
+        text = np.searchsorted(bounds, place, "right") - 1
+        inside = place + width <= bounds[text + 1]
+        yield text[inside], place[inside], runs[place[inside]].view(np.int64)
+
+
+def document_frequency(documents: DataFrame, text: str, wanted: ShingleFilter) -> DataFrame:
+    """The number of documents that hold each ``shingle`` of ``wanted``."""
     shared = documents.sparkSession.sparkContext.broadcast(wanted)
 
-    @F.arrow_udf("array<long>")
-    def held(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        filters = {w: _likely(s) for w, s in shared.value.items()}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for piece in textbytes.slices(batch):
-                hashes, bounds = _hashed_words(piece)
-                hits = [np.empty((0, 2), np.int64)]
-                for width, own in shared.value.items():
-                    places, at = _find(textbytes.shingle_hashes(hashes, width), own, filters[width])
-                    text_of = np.searchsorted(bounds, places, "right") - 1
-                    inside = places + width <= bounds[text_of + 1]
-                    hits.append(np.stack([text_of[inside], own[at[inside]].view(np.int64)], 1))
-                pairs = np.unique(np.concatenate(hits), axis=0)
-                ends = np.searchsorted(pairs[:, 0], np.arange(len(piece) + 1))
-                found.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs[:, 1])))
-            yield pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int64()))
-
-    rows = documents.select(F.explode(held(F.col(text))).alias("shingle")).groupBy("shingle").count().collect()
-    keys = np.array([r["shingle"] for r in rows], np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    keys, counts = keys[order], np.array([r["count"] for r in rows], np.int64)[order]
-    anchors, offsets = np.empty(len(windows.starts), np.uint64), np.empty(len(windows.starts), np.int64)
-    for width, hashes in shingles.items():
-        at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
-        known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
-        frequency = np.where(known, counts[at] if len(keys) else 0, 0)
-        own = np.flatnonzero(windows.widths == width)
-        best = np.full(len(own), np.iinfo(np.int64).max)
-        for k in range(int(windows.lengths[own].max()) - width + 1):
-            here = np.minimum(windows.starts[own] + k, len(hashes) - 1)
-            better = (k <= windows.lengths[own] - width) & (frequency[here] < best)
-            best[better] = frequency[here[better]]
-            anchors[own[better]], offsets[own[better]] = hashes[here[better]], k
-    order = np.lexsort((anchors, windows.widths))
-    return Windows(windows.items, windows.words, *(x[order] for x in (windows.starts, windows.lengths, windows.owners, windows.widths, anchors, offsets)))
-
-
-def _occurrences(windows: Windows, filters: dict[int, np.ndarray], hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, start and window of each occurrence."""
-    out = [np.empty((3, 0), np.int64)]
-    for width, likely in filters.items():
-        low, high = np.searchsorted(windows.widths, [width, width + 1])
-        anchors = windows.anchors[low:high]
-        places, first = _find(textbytes.shingle_hashes(hashes, width), anchors, likely)
-        sizes = np.searchsorted(anchors, anchors[first], "right") - first  # windows that share an anchor
-        ends = np.cumsum(sizes)
-        window = low + np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        place = np.repeat(places, sizes)
-        text = np.searchsorted(bounds, place, "right") - 1
-        start = place - windows.offsets[window]
-        fits = (start >= bounds[text]) & (start + windows.lengths[window] <= bounds[text + 1])
-        text, start, window = text[fits], start[fits], window[fits]
-        for k in range(int(windows.lengths[low:high].max())):
-            past = k >= windows.lengths[window]
-            at = np.where(past, 0, k)
-            same = past | (hashes[start + at] == windows.words[windows.starts[window] + at])
-            text, start, window = text[same], start[same], window[same]
-        out.append(np.stack([text, start, window]))
-    return tuple(np.concatenate(out, axis=1))
-
-
-def leak_finder(spark: SparkSession, windows: Windows) -> Callable[[Column], Column]:
-    """A function from a text column to its number of words, leaked word spans and leaked items."""
-    shared = spark.sparkContext.broadcast(windows)
-
-    @F.arrow_udf(LEAKS)
-    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        block = shared.value
-        filters = {int(w): _likely(block.anchors[block.widths == w]) for w in np.unique(block.widths)}
-        names = pa.array(block.items, pa.string())
+            for piece in textbytes.slices(batch.column(0)):
+                for text, _, shingle in _found(shared.value, *_hashed_words(piece)):
+                    order = np.lexsort((text, shingle))
+                    text, shingle = text[order], shingle[order]
+                    first = np.append(True, (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1]))[: len(text)]
+                    values, counts = np.unique(shingle[first], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(counts)], ["shingle", "n"])
+
+    counted = documents.select(text).mapInArrow(count, "shingle long, n long")
+    return counted.groupBy("shingle").agg(F.sum("n").alias("n"))
+
+
+def anchored(windows: DataFrame, frequency: DataFrame) -> DataFrame:
+    """The windows that may occur, each with its rarest shingle and that shingle's place in it."""
+    shingles = windows.select("words").mapInArrow(_place_shingles, "words binary, offset int, width int, shingle long")
+    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "width", "shingle")).alias("rarest")
+    anchors = shingles.join(frequency, "shingle", "left").groupBy("words").agg(rarest).where("rarest.n > 0")
+    return anchors.join(windows, "words").select("words", "items", "rarest.offset", "rarest.width", "rarest.shingle")
+
+
+def _anchor_finder(shared, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        margin = np.zeros(window - 1, np.uint64)
         for batch in batches:
-            n_words, n_spans, spans, n_items, items = [], [], [], [], []
-            for piece in textbytes.slices(batch):
+            before = 0
+            for piece in textbytes.slices(batch.column(1)):
                 hashes, bounds = _hashed_words(piece)
-                text, start, window = _occurrences(block, filters, hashes, bounds)
-                depth = np.zeros(len(hashes) + 1, np.int64)
-                np.add.at(depth, start, 1)
-                np.add.at(depth, start + block.lengths[window], -1)
-                hit = np.cumsum(depth) > 0
-                before = np.append(False, hit[:-1])
-                border = np.zeros(len(hit), bool)
-                border[bounds] = True
-                begins = np.flatnonzero(hit & (~before | border))
-                ends = np.flatnonzero(before & (~hit | border))
-                owner = np.searchsorted(bounds, begins, "right") - 1
-                pairs = np.unique(np.stack([text, block.owners[window]], 1), axis=0)
-                n_words.append(np.diff(bounds))
-                n_spans.append(np.bincount(owner, minlength=len(piece)))
-                spans.append(np.stack([begins - bounds[owner], ends - begins], 1))
-                n_items.append(np.bincount(pairs[:, 0], minlength=len(piece)))
-                items.append(pairs[:, 1])
-            n_words, n_spans, n_items, items = (np.concatenate([np.empty(0, np.int64), *x]) for x in (n_words, n_spans, n_items, items))
-            spans = np.concatenate([np.empty((0, 2), np.int64), *spans])
-            both = pa.StructArray.from_arrays([pa.array(spans[:, 0]), pa.array(spans[:, 1])], ["start", "length"])
-            lists = [
-                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)), pa.int32()), values)
-                for n, values in ((n_spans, both), (n_items, names.take(pa.array(items))))
-            ]
-            yield pa.StructArray.from_arrays([pa.array(n_words), *lists], ["n_words", "spans", "items"])
+                around = np.lib.stride_tricks.sliding_window_view(np.concatenate([margin, hashes, margin, [np.uint64(0)]]), 2 * window - 1)
+                for text, place, shingle in _found(shared.value, hashes, bounds):
+                    for k in range(0, len(text), _BATCH_ROWS):
+                        own, at = text[k : k + _BATCH_ROWS], place[k : k + _BATCH_ROWS]
+                        columns = [
+                            batch.column(0).take(pa.array(before + own)),
+                            pa.array(shingle[k : k + _BATCH_ROWS]),
+                            pa.array(at - bounds[own]),
+                            pa.array(bounds[own + 1] - bounds[own]),
+                            pa.array([row.tobytes() for row in around[at]], pa.binary()),
+                        ]
+                        yield pa.RecordBatch.from_arrays(columns, ["digest", "shingle", "at", "n_words", "around"])
+                before += len(piece)
 
-    return lambda column: find(column)
+    return find
 
 
-def with_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "leaks") -> DataFrame:
-    """``documents`` and a column ``into`` with one struct for each block of the benchmark.
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.col(text).cast("binary"), 256))
 
-    Each struct holds the text's number of words, the word spans that occur in the block's items,
-    and the ids of these items.
+
+def leaked_texts(documents: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
+    """One row for each distinct text with a hit: its SHA-256 ``digest``, ``spans`` and ``items``.
+
+    Spans are the places of all windows found, in words, and may overlap. The result is stored in the shared checkpoint folder, so
+    that Spark knows its size when it plans a join with it.
     """
     spark = documents.sparkSession
-    finders = [leak_finder(spark, rarest_first(documents, text, block)) for block in benchmark_blocks(benchmark)]
-    return documents.withColumn(into, F.array(*(f(F.col(text)) for f in finders)))
+    folder = new_run_dir(spark, "decontamination")
+    benchmark_windows(benchmark, window=window).write.parquet(f"{folder}/windows")
+    windows = spark.read.parquet(f"{folder}/windows")
+    shingles = windows.select("words").mapInArrow(_place_shingles, "words binary, offset int, width int, shingle long")
+    anchored(windows, document_frequency(documents, text, shingle_filter(shingles))).write.parquet(f"{folder}/anchors")
+    anchors = spark.read.parquet(f"{folder}/anchors")
+
+    finder = _anchor_finder(spark.sparkContext.broadcast(shingle_filter(anchors)), window)
+    places = documents.select(_digest(text).alias("digest"), text).mapInArrow(finder, "digest binary, shingle long, at long, n_words long, around binary")
+    start, length = F.expr("at - offset"), F.expr("length(words) div 8")
+    same = F.expr(f"substring(around, 8 * ({window - 1} - offset) + 1, length(words)) = words")
+    hits = places.join(anchors, "shingle").where((start >= 0) & (start + length <= F.col("n_words")) & same)
+    span = F.struct(start.alias("start"), length.alias("length"))
+    leaks = hits.groupBy("digest").agg(F.array_sort(F.collect_set(span)).alias("spans"), F.collect_set("items").alias("items"))
+    named = F.array_sort(F.array_distinct(F.flatten("items")))["item"]
+    leaks.select("digest", "spans", named.alias("items")).write.parquet(f"{folder}/leaks")
+    return spark.read.parquet(f"{folder}/leaks")
+
+
+@F.arrow_udf(LongType())
+def count_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        sizes = [np.diff(_hashed_words(piece)[1]) for piece in textbytes.slices(batch)]
+        yield pa.array(np.concatenate([np.empty(0, np.int64), *sizes]))
+
+
+def with_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", into: str = "leaks") -> DataFrame:
+    """``documents`` and a struct ``into`` with the text's leaked ``spans`` of words and the ``items`` they come from.
+
+    A column that has this name already is replaced.
+    """
+    key = unused_name("digest", [*documents.columns, into])
+    found = leaked_texts(documents, benchmark, text)
+    found = found.select(F.col("digest").alias(key), F.struct("spans", "items").alias(into))
+    return documents.withColumn(key, _digest(text)).drop(into).join(found, key, "left").drop(key)
 
 
 def is_leaked(leaks: str = "leaks") -> Column:
-    return F.exists(leaks, lambda block: F.size(block["spans"]) > 0)
+    return F.col(leaks).isNotNull()
 
 
-#: Words in at least one span, where the spans of several blocks may overlap.
+#: Words in at least one span; spans may overlap.
 _COVERED = """
 aggregate(
-  array_sort(flatten(leaks.spans)),
+  leaks.spans,
   named_struct('n', 0L, 'end', 0L),
   (a, s) -> named_struct(
     'n', a.n + greatest(0L, s.start + s.length - greatest(s.start, a.end)),
@@ -245,13 +234,14 @@ aggregate(
 
 def document_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """How much of every document occurs in benchmark items, and in which."""
-    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    found = with_leaks(documents, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    items = found.select("doc_id", "leaks", F.array_sort(F.array_compact(F.flatten("leaks.items"))).alias("items"))
-    return items.select(
+    documents = spark.read.parquet(f"{tables}/documents.parquet")
+    counted = documents.select("doc_id", "text", count_words("text").alias("n_words"))
+    found = with_leaks(counted, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    items = F.coalesce(F.array_compact("leaks.items"), F.array().cast("array<string>"))
+    return found.select("doc_id", "n_words", "leaks", items.alias("items")).select(
         "doc_id",
-        F.col("leaks")[0]["n_words"].alias("n_words"),
-        F.expr(_COVERED).alias("n_hit"),
+        "n_words",
+        F.coalesce(F.expr(_COVERED), F.lit(0)).alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         is_leaked().alias("contaminated"),

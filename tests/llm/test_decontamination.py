@@ -4,7 +4,7 @@ import re
 import pytest
 
 from costlens.llm import decontamination
-from costlens.llm.decontamination import is_leaked, with_leaks
+from costlens.llm.decontamination import count_words, is_leaked, with_leaks
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_text
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -42,17 +42,18 @@ def test_leaks_equal_brute_force(spark):
         "It seems nobody named this item, or did they?",
     ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = with_leaks(documents(spark, texts), benchmark, into="found").select("doc_id", "found", is_leaked("found").alias("leaked"))
+    found = with_leaks(documents(spark, texts), benchmark, into="found").select("doc_id", count_words("text").alias("n_words"), "found", is_leaked("found").alias("leaked"))
     for row in found.collect():
         n_words, n_hit, names = expected(texts[row.doc_id], items)
-        (block,) = row.found
-        assert (block.n_words, sum(s.length for s in block.spans), set(block["items"])) == (n_words, n_hit, names)
+        hit = {at for s in (row.found.spans if row.found else []) for at in range(s.start, s.start + s.length)}
+        assert (row.n_words, len(hit), set(row.found["items"] if row.found else [])) == (n_words, n_hit, names)
         assert row.leaked == bool(n_hit)
 
 
-@pytest.mark.parametrize("block_words", [1_000_000, 30])
-def test_report_equals_brute_force_with_any_number_of_blocks(spark, scratch, monkeypatch, block_words):
-    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+@pytest.mark.parametrize("filter_bits", [26, 6])
+def test_report_equals_brute_force_also_with_a_full_filter(spark, scratch, monkeypatch, filter_bits):
+    """A filter of 64 bits lets nearly every shingle through, as a very large benchmark would; the joins alone must find the hits."""
+    monkeypatch.setattr(decontamination, "FILTER_BITS", filter_bits)
     items = [(k, made_up_text(k, 24)) for k in range(12)] + [(None, made_up_text(50, 14))]
     texts = [None, "", made_up_text(3, 24), made_up_text(50, 12), f"{made_up_text(4, 11)} {made_up_text(5, 22)} {made_up_text(11, 24)}", made_up_text(99)]
     documents(spark, texts).write.parquet(f"{scratch}/documents.parquet")
@@ -64,6 +65,21 @@ def test_report_equals_brute_force_with_any_number_of_blocks(spark, scratch, mon
         assert tuple(row) == (row.doc_id, n_words, n_hit, len(names), digest, n_hit > 0)
 
 
+def test_shuffled_joins_give_the_same(spark, scratch):
+    """Without broadcasts, as for leaks and windows too large for them; null and repeated texts keep their rows."""
+    copied = made_up_text(7, 30)
+    texts = [None, None, "", *[copied] * 5, f"{made_up_text(8)} {copied}", made_up_text(9)]
+    benchmark = spark.createDataFrame([(1, copied), (2, copied)], "item_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = with_leaks(documents(spark, texts), benchmark).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {r.doc_id: r.leaks and r.leaks["items"] for r in rows} == {k: ["1", "2"] if copied in (t or "") else None for k, t in enumerate(texts)}
+    assert len(rows) == len(texts)
+
+
 def test_no_benchmark_and_no_documents(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert with_leaks(documents(spark, ["some text"]), nothing, into="found").where(is_leaked("found")).count() == 0
