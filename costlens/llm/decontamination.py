@@ -216,6 +216,13 @@ def with_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text", i
     return documents.withColumn(key, _digest(text)).drop(into).join(found, key, "left").drop(key)
 
 
+def without_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``documents`` whose text has no hit; only the digests of the others are sent to the tasks."""
+    key = unused_name("digest", documents.columns)
+    leaked = leaked_texts(documents, benchmark, text).select(F.col("digest").alias(key))
+    return documents.withColumn(key, _digest(text)).join(leaked, key, "left_anti").drop(key)
+
+
 def is_leaked(leaks: str = "leaks") -> Column:
     return F.col(leaks).isNotNull()
 

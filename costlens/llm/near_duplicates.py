@@ -3,8 +3,8 @@
 Two documents are linked if their sets of word shingles overlap by at least a given share of
 their union; documents that links connect form a component. In steps:
 
-1. Each text is reduced to the minima of 128 hash functions over its whole shingle set: 32 band
-   keys of four minima, and a signature of the minima's low four bits, packed in bit planes.
+1. Each text is reduced to the minima of 128 hash functions over its whole shingle set: band
+   keys of several minima each (32 keys of four for an overlap of 80 %), and a signature of the minima's low four bits, packed in bit planes.
    Texts with equal sets count as one from here on.
 2. Texts that share a band are candidates. A pair with the required overlap shares none with a
    probability under one in ten million. Every candidate is first compared only with the smallest
@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 from costlens.llm import textbytes
 from costlens.plans.workspace import new_run_dir
 
-BANDS, ROWS = 32, 4
+HASHES = 128
 LOW_BITS = 4
-HASHES = BANDS * ROWS
+#: The chance that a pair with just the required overlap shares no band.
+MISSED = 1e-7
 #: Texts compared at once, by their signatures and by their full sets.
 SIGNATURE_BLOCK, SET_BLOCK = 512, 64
 _rng = np.random.default_rng(17)
@@ -43,6 +44,15 @@ _FACTORS = _rng.integers(0, 1 << 64, (HASHES, 1), np.uint64) | np.uint64(1)
 _TERMS = _rng.integers(0, 1 << 64, (HASHES, 1), np.uint64)
 
 
+def band_rows(percent: int) -> int:
+    """Minima in each band key: as many as find pairs that overlap by ``percent`` almost surely."""
+    share = percent / 100
+    rows = [r for r in range(1, HASHES + 1) if (1 - share**r) ** (HASHES // r) <= MISSED]
+    if not rows or percent > 100:
+        raise ValueError(f"percent must lie between 12 and 100, not {percent}")
+    return max(rows)
+
+
 def shingle_sets(column: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted hashes."""
     texts = textbytes.flat(column)
@@ -63,10 +73,11 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def _signed(shingles: list[np.ndarray]) -> pa.StructArray:
+def _signed(shingles: list[np.ndarray], rows: int) -> pa.StructArray:
+    count = HASHES // rows
     minima = textbytes.mix(np.stack([_minima(s) for s in shingles]))
-    bands = textbytes.mix(minima.reshape(len(shingles), BANDS, ROWS) * np.arange(1, 2 * ROWS, 2, dtype=np.uint64)).sum(2)
-    bands = textbytes.mix(bands + np.arange(BANDS, dtype=np.uint64))
+    bands = textbytes.mix(minima[:, : count * rows].reshape(len(shingles), count, rows) * np.arange(1, 2 * rows, 2, dtype=np.uint64)).sum(2)
+    bands = textbytes.mix(bands + np.arange(count, dtype=np.uint64))
     planes = [np.packbits((minima >> np.uint64(p)) & np.uint64(1) == 1, axis=1) for p in range(LOW_BITS)]
     signature = np.concatenate(planes, 1).view(np.int64)
     lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64())) for x in (bands.view(np.int64), signature)]
@@ -75,12 +86,12 @@ def _signed(shingles: list[np.ndarray]) -> pa.StructArray:
     return pa.StructArray.from_arrays([sizes, pa.array(digests, pa.binary()), *lists], ["size", "digest", "bands", "signature"])
 
 
-def _signer(shingle_words: int):
+def _signer(shingle_words: int, rows: int):
     @F.arrow_udf("struct<size: long, digest: binary, bands: array<long>, signature: array<long>>")
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [_signed(shingle_sets(piece, shingle_words)) for piece in textbytes.slices(batch)]
-            yield pa.concat_arrays(parts) if parts else _signed([np.empty(0, np.uint64)]).slice(1)
+            parts = [_signed(shingle_sets(piece, shingle_words), rows) for piece in textbytes.slices(batch)]
+            yield pa.concat_arrays(parts) if parts else _signed([np.empty(0, np.uint64)], rows).slice(1)
 
     return sign
 
@@ -217,11 +228,13 @@ def near_duplicates(
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id in the component) of every row.
 
+    ``percent`` is the overlap that links two documents, 12 at least; lower values compare many more pairs.
     Intermediate tables are written to the session's shared checkpoint folder.
     """
+    sign = _signer(shingle_words, band_rows(percent))
     folder = new_run_dir(documents.sparkSession, "near-duplicates")
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    signed = _saved(rows.select("doc_id", _signer(shingle_words)("text").alias("s")).select("doc_id", "s.*"), f"{folder}/signed")
+    signed = _saved(rows.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*"), f"{folder}/signed")
     kinds = signed.where("size > 0 and doc_id is not null").groupBy("digest")
     kinds = _saved(kinds.agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("size", "bands", "signature"))), f"{folder}/kinds")
 

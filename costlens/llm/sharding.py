@@ -21,6 +21,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costlens.functions.common import unused_name
 from costlens.plans.workspace import new_run_dir
 
 CELL_BITS = 4
@@ -67,19 +68,36 @@ def quantised(rows: DataFrame, dimensions: list[str]) -> list[Column]:
     return [cell(c) for c in dimensions]
 
 
+def _placed(rows: DataFrame, dimensions: list[str], into: str) -> DataFrame:
+    """``rows`` with their cell's place on the curve."""
+    curve = F.lit([curve_place(c) for c in product(range(_CELLS), repeat=len(dimensions))])
+    code = F.lit(0)
+    for cell in quantised(rows, dimensions):
+        code = code * _CELLS + cell
+    return rows.withColumn(into, F.get(curve, code))
+
+
+def write_along_curve(rows: DataFrame, dimensions: list[str], ties: list[str], path: str, files: int) -> None:
+    """Write whole ``rows`` to the new folder ``path`` as Parquet files, each one run of the curve.
+
+    The files hold about equal numbers of rows. Their column statistics let a filter on any dimension skip
+    most of them. Choose ``files`` so that one fits a task. ``ties`` order rows of one cell, so that a cell with very many rows
+    spreads over several files.
+    """
+    place = unused_name("place", rows.columns)
+    keys = [place, *ties]
+    ordered = _placed(rows, dimensions, place).repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+    ordered.drop(place).write.parquet(path)
+
+
 def hilbert_shards(rows: DataFrame, dimensions: list[str], ties: list[str], shards: int) -> DataFrame:
     """``rows`` with ``shard`` and ``slot``, the place in the shard. Rows per shard differ by one at most.
 
     Columns of ``rows`` with these names are replaced.
     ``rows`` should be narrow: all of it is sorted and written to the shared checkpoint folder.
     """
-    cells = list(product(range(_CELLS), repeat=len(dimensions)))
-    curve = F.lit([curve_place(c) for c in cells])
-    code = F.lit(0)
-    for cell in quantised(rows, dimensions):
-        code = code * _CELLS + cell
     keys = ["_place", *ties]
-    placed = rows.withColumn("_code", code).withColumn("_place", F.get(curve, F.col("_code"))).drop("_code")
+    placed = _placed(rows, dimensions, "_place")
     ordered = placed.repartitionByRange(*keys).sortWithinPartitions(*keys)
     path = f"{new_run_dir(rows.sparkSession, 'shards')}/ordered"
     ordered.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from costlens.llm import decontamination
-from costlens.llm.decontamination import count_words, is_leaked, with_leaks
+from costlens.llm.decontamination import count_words, is_leaked, with_leaks, without_leaks
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_text
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -74,10 +74,12 @@ def test_shuffled_joins_give_the_same(spark, scratch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         rows = with_leaks(documents(spark, texts), benchmark).collect()
+        kept = without_leaks(documents(spark, texts), benchmark).collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert {r.doc_id: r.leaks and r.leaks["items"] for r in rows} == {k: ["1", "2"] if copied in (t or "") else None for k, t in enumerate(texts)}
     assert len(rows) == len(texts)
+    assert sorted(r.doc_id for r in kept) == [k for k, t in enumerate(texts) if copied not in (t or "")]
 
 
 def test_no_benchmark_and_no_documents(spark):

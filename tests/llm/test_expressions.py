@@ -6,11 +6,14 @@ import time
 from collections import Counter
 from importlib.resources import files
 from itertools import pairwise, product
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from costlens.llm.chat import conversation_digests, format_conversations, read_turns
 from costlens.llm.licences import find_licences, known_licences
 from costlens.llm.quality import document_quality, measure_texts
-from costlens.llm.sharding import curve_place, hilbert_shards
+from costlens.llm.sharding import curve_place, hilbert_shards, write_along_curve
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_text
 
 
@@ -127,3 +130,21 @@ def test_shards_have_equal_counts_and_gapless_slots(spark):
     assert sorted(slots) == list(range(24)) and {len(s) for s in slots.values()} == {25, 26}
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert hilbert_shards(rows.limit(0), ["source", "lang", "size"], ["doc_id"], 24).count() == 0
+
+
+def test_files_along_the_curve_let_filters_skip_most_of_them(spark, scratch):
+    rows = spark.range(20_000).selectExpr(
+        "id doc_id", "element_at(array('de', 'en', 'es', 'fr', null), int(1 + id * 7 % 5)) lang", "id * 7919 % 20011 size", "repeat('x', int(id % 9)) place"
+    )
+    write_along_curve(rows, ["lang", "size"], ["doc_id"], f"{scratch}/files", 32)
+    stored = spark.read.parquet(f"{scratch}/files")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
+
+    found = [pq.ParquetFile(f).metadata.row_group(0) for f in Path(scratch, "files").glob("*.parquet")]
+    assert len(found) == 32 and max(g.num_rows for g in found) < 2 * 20_000 / 32
+    bounds = [{g.column(k).path_in_schema: g.column(k).statistics for k in range(g.num_columns)} for g in found]
+    assert sum(b["size"].min <= 5000 <= b["size"].max for b in bounds) <= 16
+    assert sum(b["lang"].has_min_max and b["lang"].min <= "de" <= b["lang"].max for b in bounds) <= 16
+
+    write_along_curve(rows.limit(0), ["lang", "size"], ["doc_id"], f"{scratch}/none", 4)
+    assert spark.read.parquet(f"{scratch}/none").count() == 0

@@ -1,10 +1,12 @@
 import random
 
-from costlens.llm.near_duplicates import near_duplicates
+import pytest
+
+from costlens.llm.near_duplicates import band_rows, near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, made_up_text
 
 
-def brute_force(texts, width):
+def brute_force(texts, width, percent=80):
     sets = []
     for text in texts:
         words = "".join(c.lower() if c.isascii() else c for c in text or "").replace("\n", " ").replace("\t", " ").split(" ")
@@ -14,7 +16,7 @@ def brute_force(texts, width):
     for a in range(len(texts)):
         for b in range(a):
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 80 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            if both and 100 * both >= percent * len(sets[a] | sets[b]) and root[a] != root[b]:
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = [new if r == old else r for r in root]
     return {(k, len(s), root[k]) for k, s in enumerate(sets)}
@@ -46,6 +48,25 @@ def test_large_group_of_similar_texts(spark):
     assert found == brute_force(texts, 2)
 
 
+@pytest.mark.parametrize("percent", [30, 50, 95])
+def test_other_overlaps_equal_brute_force(spark, percent):
+    """Pairs of their own, so that no missed link is hidden by another."""
+    rng = random.Random(6)
+    texts = []
+    for seed in range(60):
+        base = made_up_text(100 + seed)
+        texts += [base, edited(base, 1 + seed % 50, rng)]
+    found = {tuple(r) for r in near_duplicates(documents(spark, texts), shingle_words=2, percent=percent).collect()}
+    assert found == brute_force(texts, 2, percent)
+
+
+def test_overlaps_too_small_to_find_are_refused():
+    assert [band_rows(p) for p in (12, 50, 80)] == [1, 2, 4]
+    for percent in (5, 101):
+        with pytest.raises(ValueError):
+            band_rows(percent)
+
+
 def test_no_links_at_all(spark):
     texts = [made_up_text(seed) for seed in range(20)]
     texts.append(edited(texts[0], 40, random.Random(5)))  # a candidate, but no link
