@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.common import unused_name
-from costlens.llm.decontamination import is_leaked, with_leaks
+from costlens.llm.decontamination import without_leaks
 from costlens.llm.language import UNKNOWN, fit_language_model, language_scorer
 from costlens.llm.near_duplicates import near_duplicates
 from costlens.llm.packing import pack_documents, tokenizer_file
@@ -57,9 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    leaks = unused_name("leaks", docs.columns)
-    found = with_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), into=leaks)
-    return found.where(~is_leaked(leaks)).select(docs.columns)
+    return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
