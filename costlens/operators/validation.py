@@ -9,6 +9,7 @@ exploded into violation rows.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,24 +24,27 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def check_unique_keys(t: Tables) -> DataFrame:
-    """Values of key and unique columns held by two or more stored rows (NULL never counts)."""
+def check_unique_keys(t: Tables, per_task: int = 1_000_000) -> DataFrame:
+    """Values of key and unique columns held by two or more stored rows (NULL never counts).
+
+    Nearly every value is distinct, so counting them takes memory for each. The values of a column are
+    therefore dealt out so that a task counts about ``per_task`` of them, however large the table is and
+    however well its values compress. They are counted in their own type and turned into text afterwards.
+    """
     frames = []
     for table in schemas.STORED_TABLES:
-        cols = [schemas.key_column(table)] + schemas.UNIQUE_COLUMNS.get(table, [])
-        pairs = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-            for c in cols
-        ])).alias("p")
-        frames.append(
-            t.table(table).select(pairs)
-            .select("p.column_name", "p.value")
-            .filter(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .filter(F.col("row_count") > 1)
-            .select(F.lit(table).alias("table_name"), "column_name", "value", "row_count")
-        )
+        tasks = max(1, math.ceil(t.row_count(table) / per_task))
+        for col in [schemas.key_column(table)] + schemas.UNIQUE_COLUMNS.get(table, []):
+            frames.append(
+                t.table(table).select(F.col(col).alias("value"))
+                .filter(F.col("value").isNotNull())
+                .repartition(tasks, "value")
+                .groupBy("value")
+                .agg(F.count(F.lit(1)).alias("row_count"))
+                .filter(F.col("row_count") > 1)
+                .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                        F.col("value").cast("string").alias("value"), "row_count")
+            )
     return _union(frames)
 
 

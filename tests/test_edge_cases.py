@@ -461,6 +461,13 @@ def test_integrity_checks_report_each_violation_once(spark):
     assert dom == {("license_type", "enum"), ("product_name", "length")}
 
 
+def test_a_task_counts_few_values_of_a_unique_column_however_many_there_are(spark):
+    rows = [{"employee_id": i, "email": f"{i % 999}@x"} for i in range(1000)]
+    found = validation.check_unique_keys(tables(spark, employees=rows + rows[:1]), per_task=100)
+    assert {tuple(r) for r in found.collect()} == {("employees", "employee_id", "0", 2), ("employees", "email", "0@x", 3)}
+    assert found.rdd.getNumPartitions() >= 2 * 10
+
+
 def test_defaults_fill_only_omitted_columns(spark):
     batch = frame(spark, "invoice_feed", [{"invoice_id": 1, "batch_id": 1, "currency": None}]).drop("is_capex")
     row = validation.apply_defaults(batch, "invoices").collect()[0]
