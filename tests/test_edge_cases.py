@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal as Dec
 
 import pytest
+from pyspark.sql import functions as F
 
 from costlens.operators import (cloud, hardware, licenses, procurement, profiling, reports, spend,
                                 validation)
@@ -155,6 +156,18 @@ def test_overlapping_pairs_once_per_pair(spark):
     assert pairs == {(1, 3), (2, 3)}
 
 
+def test_overlapping_pairs_of_one_category_come_from_several_tasks(spark):
+    t = tables(
+        spark,
+        vendor_accounts=[{"vendor_id": i, "vendor_name": f"V{i}"} for i in range(40)],
+        software_licenses=[{"license_id": i, "vendor_id": i, "cost_center_id": 1, "is_active": 1, "category": "CRM",
+                            "annual_cost": Dec("1.00")} for i in range(40)],
+    )
+    rows = licenses.overlapping_licenses(t, block=5).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["license_id_a"], r["license_id_b"]) for r in rows) == [(a, b) for a in range(40) for b in range(a + 1, 40)]
+    assert len({r["task"] for r in rows}) > 4
+
+
 def test_latest_snapshot_then_threshold_and_peak_savings(spark):
     lic = [{"license_id": i, "vendor_id": 1, "cost_center_id": 1, "is_active": 1,
             "annual_cost": Dec("1000.00")} for i in (1, 2, 3)]
